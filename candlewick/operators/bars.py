@@ -9,6 +9,8 @@ task before the exchange.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def candle_order(tie_breaker: str | None = None):
     if tie_breaker is None:
         return F.col("timestamp_ms")
     dec = "decimal(38,0)"
-    return F.col("timestamp_ms").cast(dec) * F.lit(10**20).cast(dec) + F.col(tie_breaker).cast(dec)
+    return F.col("timestamp_ms").cast(dec) * F.lit(Decimal(10**20)).cast(dec) + F.col(tie_breaker).cast(dec)
 
 
 def resample_daily(candles: DataFrame, tie_breaker: str | None = None) -> DataFrame:

@@ -195,6 +195,32 @@ def candle_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return build_candle_feature_table(spark, tables.candles(spark, folder), work_path(spark, "feature-table"))
 
 
+class EmptyFeatureTable(ValueError):
+    """Raised when a feature table read for training has no rows."""
+
+
+def write_features(table: DataFrame, path: str) -> str:
+    """Store the feature table at ``path``, replacing the one stored before."""
+    return store.write_table(table.select(*FEATURE_TABLE_SCHEMA.fieldNames()), path)
+
+
+def read_features(spark: SparkSession, path: str, for_training: bool = False) -> DataFrame:
+    """The stored feature table with its fixed schema; missing is an error, and empty too for training."""
+    table = store.read_table(spark, path, FEATURE_TABLE_SCHEMA)
+    if for_training and table.limit(1).count() == 0:
+        raise EmptyFeatureTable(f"feature table at {path} has no rows")
+    return table
+
+
+def feature_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feature table over an earlier one and read it back with its fixed schema."""
+    built = candle_feature_table(spark, folder)
+    path = work_path(spark, "feature-roundtrip")
+    write_features(built.limit(0), path)
+    write_features(built, path)
+    return read_features(spark, path, for_training=True)
+
+
 def latest_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.latest_per_key(candle_feature_table(spark, folder))
 

@@ -92,17 +92,21 @@ def _partition_dirs(spark: SparkSession, folder: str, depth: int) -> list[str]:
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
-                    fmt: str = "parquet") -> DataFrame:
+                    fmt: str = "parquet", replace_depth: int | None = None) -> DataFrame:
     """The newest committed copy of every partition, as one DataFrame.
 
-    ``schema`` lists the data columns followed by the partition columns.
+    ``schema`` lists the data columns followed by the partition columns.  A
+    commit replaces everything under the first ``replace_depth`` partition
+    columns it writes (default: all of them), so with ``replace_depth=1`` a new
+    commit for a date hides every older row of that date.
     """
+    depth = len(partition_by) if replace_depth is None else replace_depth
     latest: dict[str, str] = {}
     for c in _numbered(spark, path, _COMMIT):
         folder = f"{path.rstrip('/')}/commit={c}"
         if not _committed(spark, folder):
             continue
-        for part in _partition_dirs(spark, folder, len(partition_by)):
+        for part in _partition_dirs(spark, folder, depth):
             latest[part] = f"{folder}/{part}"
     if not latest:
         return spark.createDataFrame([], schema)
