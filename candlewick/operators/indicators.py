@@ -318,20 +318,85 @@ def ewm_volatility(df: DataFrame, spans: tuple[int, ...] = (5, 10, 30),
 def add_indicators(bars: DataFrame, periods: float = ANNUAL_PERIODS) -> DataFrame:
     """Bars plus the 23 raw indicators and ``next_volatility``, before any fill.
 
-    Stages are ordered so that every window on the plain ``(coin, date)`` spec
-    comes first and shares one sort; the two EMAs of close then share one block
-    sort, and the signal line with the three weighted deviations share another.
+    The chain is written as one ``select`` per dependency stage, so the plan
+    stays shallow.  Every window on the plain ``(coin, date)`` spec comes first
+    and shares one sort; the two EMAs of close then share one block sort, and
+    the signal line with the three weighted deviations share another.
     """
-    df = bars.transform(intraday_return).transform(range_volatility)
-    df = df.transform(parkinson_volatility, periods)
-    df = df.transform(log_return)
-    df = df.transform(rolling_return_std).transform(moving_averages).transform(rolling_range_volatility)
-    df = df.transform(bollinger).transform(rsi).transform(momentum)
-    df = df.transform(realized_volatility, (5, 10, 30), periods).transform(vol_of_vol)
-    df = df.transform(next_volatility).transform(_position_columns)
-    df = ema(df, "close", {"_cw_fast": 12, "_cw_slow": 26})
-    df = df.withColumn("macd", F.col("_cw_fast") - F.col("_cw_slow"))
-    df = _position_decays(df, {"_cw_sig": _signal_term(9), **_ewm_terms((5, 10, 30))})
-    df = _with_signal(df).select("*", *_ewm_columns((5, 10, 30), periods))
+    w = _w()
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    run = _running()
+    close = F.col("close")
+    root = math.sqrt(periods)
+    a = bars.select(
+        *bars.columns,
+        safe_div(close - F.col("open"), "open").__mul__(100.0).alias("return_pct"),
+        safe_div(F.col("high") - F.col("low"), "open").__mul__(100.0).alias("volatility_1d"),
+        (F.abs(positive_log_ratio("high", "low")) * F.lit(parkinson_factor(periods))).alias("parkinson_vol"),
+    )
+    b = a.select(
+        "*",
+        F.lag("close").over(w).alias("_cw_prev_close"),
+        rolling(F.stddev_samp, "return_pct", 3).alias("ret_std_3d"),
+        rolling(F.avg, "close", 5).alias("ma_5d"),
+        rolling(F.avg, "close", 10).alias("ma_10d"),
+        rolling(F.avg, "volatility_1d", 3).alias("volatility_3d"),
+        rolling(F.avg, "volatility_1d", 7).alias("volatility_7d"),
+        rolling(F.avg, "close", 20).alias("bb_middle"),
+        rolling(F.stddev_samp, "close", 20).alias("_cw_bb_s"),
+        F.last("close", ignorenulls=True).over(run).alias("_cw_fc"),
+        F.lead("volatility_1d").over(w).alias("next_volatility"),
+        F.row_number().over(w).cast("double").alias(RN),
+        (close.isNotNull() & F.last("close", ignorenulls=True).over(before).isNull()).alias(FIRST_CLOSE),
+    )
+    diff = close - F.col("_cw_prev_close")
+    m, sd = F.col("bb_middle"), F.col("_cw_bb_s")
+    c = b.select(
+        "*",
+        positive_log_ratio("close", "_cw_prev_close").alias("log_return"),
+        F.when(diff > 0, diff).otherwise(0.0).alias("_cw_gain"),
+        F.when(diff < 0, -diff).otherwise(0.0).alias("_cw_loss"),
+        safe_div(4 * sd, m).alias("bb_width"),
+        safe_div(close - (m - 2 * sd), 4 * sd).alias("bb_pos"),
+    )
+    fr14 = _frame(14)
+    g, l = F.avg("_cw_gain").over(fr14), F.avg("_cw_loss").over(fr14)
+    prev_obs = F.last(F.when(close.isNotNull(), F.col(RN)), ignorenulls=True).over(before)
+    d = c.select(
+        "*",
+        F.when(F.count(F.lit(1)).over(fr14) == 14, safe_div(g * 100.0, g + l)).alias("rsi_14d"),
+        *[((safe_div("_cw_fc", F.lag("_cw_fc", n).over(w)) - 1.0) * 100.0).alias(f"mom_{n}d") for n in (5, 10)],
+        *[(rolling(F.stddev_samp, "log_return", n) * root).alias(f"realized_vol_{n}d") for n in (5, 10, 30)],
+        prev_obs.alias("_cw_prev_obs"),
+        F.count("log_return").over(run).alias(N_LOG_RETURNS),
+    )
+    spans = {"_cw_fast": 12.0, "_cw_slow": 26.0}
+    incs, us = {}, {}
+    rn, prev = F.col(RN), F.col("_cw_prev_obs")
+    for name, span in spans.items():
+        alpha, _, lam = _decay(span)
+        incs[name] = F.when(close.isNotNull() & prev.isNotNull(),
+                            F.log1p(F.lit(alpha) * F.exp(F.least((rn - prev) * lam, F.lit(700.0))))).otherwise(0.0)
+    e = d.select("*", *[inc.alias(f"_cw_inc{n}") for n, inc in incs.items()])
+    f = e.select(
+        "*",
+        rolling(F.stddev_samp, "realized_vol_5d", 10).alias("vol_of_vol_10d"),
+        *[F.sum(f"_cw_inc{n}").over(run).alias(f"_cw_c{n}") for n in spans],
+    )
+    terms = {}
+    for name in spans:
+        inc = F.col(f"_cw_inc{name}")
+        u = F.when(close.isNull(), 0.0).when(prev.isNull(), close).otherwise(-F.expm1(-inc) * close)
+        terms[name] = DecayTerm(f"_cw_c{name}", u)
+    g2 = decayed_sums(f, [KEY], [ORDER], F.col("_cw_c_cw_fast"), terms)
+    seen = F.col("_cw_fc").isNotNull()
+    h = g2.select("*", (F.when(seen, F.col("_cw_fast")) - F.when(seen, F.col("_cw_slow"))).alias("macd"))
+    k = _position_decays(h, {"_cw_sig": _signal_term(9), **_ewm_terms((5, 10, 30))})
+    out = k.select(
+        "*",
+        F.when(F.col("macd").isNotNull(), F.col("_cw_sig")).alias("macd_signal"),
+        *_ewm_columns((5, 10, 30), periods),
+    )
+    out = out.withColumn("macd_diff", F.col("macd") - F.col("macd_signal"))
     keep = ["coin", "date", "open", "high", "low", "close", "log_return", *FEATURES, "next_volatility"]
-    return df.select(*keep)
+    return out.select(*keep)
