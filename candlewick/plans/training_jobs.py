@@ -18,9 +18,13 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from candlewick.functions.columns import MIN_MS_TIMESTAMP, ms_to_date
+from candlewick.operators import bars as B
 from candlewick.operators import model as M
 from candlewick.operators import training as TR
-from candlewick.plans import candle_jobs, report_jobs, snapshot_jobs
+from candlewick.plans import candle_jobs, features, report_jobs, snapshot_jobs
 from candlewick.plans import training as T
 from candlewick.session import work_path
 from candlewick.sources import tables
@@ -182,3 +186,47 @@ def daily_volatility_run(spark: SparkSession, folder: str, as_of: dt.date | None
     report_jobs.write_reports(report, f"{root}/predictions")
     return report_jobs.read_reports(spark, f"{root}/predictions")
 
+
+
+def replay_day(candles, day: dt.date, params: M.Params):
+    """The report of ``day`` from candles that had arrived before it; None when training cannot run."""
+    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+    arrived = candles.filter((F.col("ingested_at") < F.lit(start))
+                             & (F.col("timestamp_ms") < int(start.timestamp() * 1000)))
+    table = features.feature_table(B.daily_bars(arrived))
+    checks, ts, varying = T.readiness(table)
+    if any(sev == "error" and not ok for _, sev, ok in checks):
+        return None
+    scaler = TR.fit_scaler(ts.rows, varying)
+    model = M.fit(scaler.apply(ts.rows), varying, params)
+    scores = T.score_latest(table, M.Bundle(model, scaler, varying, params))
+    return T.report_for(scores, day)
+
+
+def backfill_reports(candles, path: str, step_days: int = 30, params: M.Params | None = None) -> list[dt.date]:
+    """Replay the daily run every ``step_days`` days of the span and store each day's report.
+
+    Each replayed day sees only candles that had arrived before it: its feature
+    table, labels, medians, scaling and model come from that data alone.  Days
+    whose data cannot be trained on yet get no report.  Returns the reported days.
+    """
+    params = params or BUDGET.cap(M.Params())
+    span = candles.filter(F.col("timestamp_ms") >= MIN_MS_TIMESTAMP).agg(
+        F.min(ms_to_date("timestamp_ms")), F.max(ms_to_date("timestamp_ms"))).first()
+    if span[0] is None:
+        return []
+    done, day = [], span[0] + dt.timedelta(days=step_days)
+    while day <= span[1] + dt.timedelta(days=1):
+        report = replay_day(candles, day, params)
+        if report is not None:
+            report_jobs.write_reports(report, path)
+            done.append(day)
+        day += dt.timedelta(days=step_days)
+    return done
+
+
+def backfill_daily_reports(spark: SparkSession, folder: str, step_days: int = 30) -> DataFrame:
+    """Stored reports of the replayed days, one per day, each built only from data up to that day."""
+    path = work_path(spark, "backfill-reports")
+    backfill_reports(tables.candles(spark, folder), path, step_days)
+    return report_jobs.read_reports(spark, path)
