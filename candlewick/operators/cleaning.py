@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.selection import exact_medians
 from candlewick.schema import DEFAULT_FILLS, FEATURE_TABLE_COLUMNS, MEDIAN_FILLED
 
 CRITICAL = ("return_pct", "volatility_1d", "ma_5d")
@@ -30,10 +31,14 @@ def _unpivot(df: DataFrame, cols: list[str]) -> DataFrame:
 def column_medians(df: DataFrame, cols: list[str] = MEDIAN_FILLED) -> DataFrame:
     """Exact median and NULL count per column, one row per column.
 
-    The columns are unpivoted so all medians come from one aggregation grouped
-    by the column name.  Spark's exact ``median`` keeps one count per distinct
-    value; for very large inputs use :func:`approx_column_medians`.
+    Found by distributed selection (:mod:`candlewick.operators.selection`), so
+    no column's values are gathered in one task.
     """
+    return exact_medians(df, cols)
+
+
+def single_task_medians(df: DataFrame, cols: list[str] = MEDIAN_FILLED) -> DataFrame:
+    """Exact medians from Spark's ``median`` aggregate: one task per column merges all distinct values."""
     long = _unpivot(df, cols)
     return long.groupBy("feature").agg(
         F.median("value").alias("median"),

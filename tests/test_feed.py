@@ -125,3 +125,14 @@ def test_bar_spacing(spark):
                                  "coin string, date date, open double, high double, low double, close double")
     r = B.bar_spacing_audit(bars).first()
     assert (r.bars, r.missing_days, r.longest_gap_days) == (3, 3, 4)
+
+
+def test_distributed_medians_equal_single_task_medians(spark):
+    import random
+    rng = random.Random(11)
+    rows = [(rng.choice([None, rng.random(), float(rng.randint(0, 5))]), rng.gauss(0, 1)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    from candlewick.operators.selection import exact_medians
+    small = {r.feature: (r.median, r.filled_rows) for r in exact_medians(df, ["a", "b"], slice_rows=50).collect()}
+    want = {r.feature: (r.median, r.filled_rows) for r in cleaning.single_task_medians(df, ["a", "b"]).collect()}
+    assert small == want
