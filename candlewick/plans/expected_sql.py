@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result a plain SQL statement can state.
+"""Expected results, as SQL, for the queries whose result a plain SQL statement can state.
 
 Each ``<query>.sql`` file beside this module is a DuckDB statement over the
 input tables registered as views under their table names.  Tests run them
@@ -16,4 +16,4 @@ def load() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
 
 
-REFERENCE_SQL = load()
+EXPECTED_SQL = load()

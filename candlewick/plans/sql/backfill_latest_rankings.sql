@@ -1,4 +1,4 @@
--- backfill_latest_rankings: reference result in DuckDB SQL over the input tables.
+-- backfill_latest_rankings: expected result in DuckDB SQL over the input tables.
 WITH cur AS (
     SELECT coin, timestamp_ms, seq,
            CASE WHEN isnan(open) THEN NULL ELSE open END AS open,

@@ -1,4 +1,4 @@
--- candle_revisions: reference result in DuckDB SQL over the input tables.
+-- candle_revisions: expected result in DuckDB SQL over the input tables.
 WITH d AS (SELECT DISTINCT coin, timestamp_ms, batch_id, close, ingested_at FROM candles),
 r AS (
     SELECT *,

@@ -1,4 +1,4 @@
--- classification_metrics: reference result in DuckDB SQL over the input tables.
+-- classification_metrics: expected result in DuckDB SQL over the input tables.
 WITH m AS (
     SELECT run_id, fold, count(*) AS rows,
            count(*) FILTER (WHERE target = 1 AND prediction = 1) AS tp,

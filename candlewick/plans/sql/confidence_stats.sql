@@ -1,4 +1,4 @@
--- confidence_stats: reference result in DuckDB SQL over the input tables.
+-- confidence_stats: expected result in DuckDB SQL over the input tables.
 WITH cur AS (
     SELECT run_date, coin, arg_max(probability, scored_at) AS probability FROM score_log GROUP BY 1, 2
 )

@@ -1,4 +1,4 @@
--- importance_shares: reference result in DuckDB SQL over the input tables.
+-- importance_shares: expected result in DuckDB SQL over the input tables.
 WITH mi AS (
     SELECT run_id, feature, CAST(min(feature_pos) AS INTEGER) AS feature_pos, avg(importance) AS importance
     FROM fold_importances GROUP BY 1, 2

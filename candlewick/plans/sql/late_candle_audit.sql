@@ -1,4 +1,4 @@
--- late_candle_audit: reference result in DuckDB SQL over the input tables.
+-- late_candle_audit: expected result in DuckDB SQL over the input tables.
 WITH d AS (SELECT DISTINCT * FROM candles WHERE timestamp_ms >= 1000000000000),
 x AS (
     SELECT coin, CAST(DATE '1970-01-01' + CAST(floor(timestamp_ms / 86400000) AS INTEGER) AS DATE) AS date,

@@ -1,4 +1,4 @@
--- latest_snapshot_files: reference result in DuckDB SQL over the input tables.
+-- latest_snapshot_files: expected result in DuckDB SQL over the input tables.
 WITH p AS (
     SELECT file_name,
            CASE WHEN regexp_matches(file_name, '^(.+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$') THEN regexp_extract(file_name, '^(.+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) END AS coin,

@@ -1,4 +1,4 @@
--- restrict_to_universe: reference result in DuckDB SQL over the input tables.
+-- restrict_to_universe: expected result in DuckDB SQL over the input tables.
 SELECT c.coin, c.timestamp_ms, c.open, c.high, c.low, c.close, c.seq, c.batch_id, c.ingested_at
 FROM candles c JOIN assets a ON a.coin = c.coin AND a.in_universe
 WHERE c.timestamp_ms <= 1782864000000

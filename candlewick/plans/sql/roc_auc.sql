@@ -1,4 +1,4 @@
--- roc_auc: reference result in DuckDB SQL over the input tables.
+-- roc_auc: expected result in DuckDB SQL over the input tables.
 WITH pp AS (SELECT run_id, fold, probability FROM cv_predictions WHERE target = 1),
 np AS (SELECT run_id, fold, probability FROM cv_predictions WHERE target = 0),
 cnt AS (

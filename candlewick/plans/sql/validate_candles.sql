@@ -1,4 +1,4 @@
--- validate_candles: reference result in DuckDB SQL over the input tables.
+-- validate_candles: expected result in DuckDB SQL over the input tables.
 WITH r AS (
     SELECT *,
            CASE WHEN timestamp_ms < 946684800000 OR timestamp_ms > epoch_ms(ingested_at) THEN 'bad_timestamp'

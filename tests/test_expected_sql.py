@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals that SQL run by DuckDB over the same tables."""
+"""Every query with expected SQL equals that SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from candlewick.plans import candle_jobs, report_jobs, snapshot_jobs, stream_jobs, training_jobs
-from candlewick.plans.reference_sql import REFERENCE_SQL
+from candlewick.plans.expected_sql import EXPECTED_SQL
 from tests.compare import assert_same_rows, norm, rows_of_spark
 
 JOB_MODULES = [candle_jobs, report_jobs, snapshot_jobs, stream_jobs, training_jobs]
@@ -32,9 +32,9 @@ def duck_rows(folder: str, sql: str):
 
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, sf01, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_expected_sql(spark, sf01, name):
     df = job(name)(spark, sf01)
-    cols, want = duck_rows(sf01, REFERENCE_SQL[name])
+    cols, want = duck_rows(sf01, EXPECTED_SQL[name])
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     assert_same_rows(rows_of_spark(df), want, name)
