@@ -103,8 +103,10 @@ def tune_and_train(table: DataFrame, config: TuningConfig = FULL) -> TuningRun:
     settings = M.draw_settings(balance["candidate_weights"], M.search_size(n_rows, k))
     capped = [config.cap(p) for p in settings]
 
+    sets = M.fold_sets(scaled, folds, k)
+
     def score(p: M.Params) -> float:
-        return M.mean_f1(M.fold_predictions(scaled, folds, k, varying, p))
+        return M.mean_f1(M.fold_predictions(scaled, folds, k, varying, p, sets=sets))
 
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=max(1, config.parallel)) as pool:
@@ -112,7 +114,7 @@ def tune_and_train(table: DataFrame, config: TuningConfig = FULL) -> TuningRun:
     trials = list(zip(settings, scores))
     best = M.best_of(trials)
     chosen = capped[best]
-    cv_preds, models = M.fold_predictions(scaled, folds, k, varying, chosen, keep_models=True)
+    cv_preds, models = M.fold_predictions(scaled, folds, k, varying, chosen, keep_models=True, sets=sets)
     imp_rows = M.fold_importances(models, varying)
     importances = spark.createDataFrame(imp_rows, "fold int, feature string, feature_pos int, importance double")
     selected = _select(importances) or list(varying)
