@@ -12,7 +12,7 @@ ABS = 1e-9
 
 
 def norm(v):
-    """A plain, comparable Python value: UTC-naive datetimes, tuples for rows, structs and lists."""
+    """A plain, comparable Python value: UTC-naive datetimes, tuples for lists, sorted pairs for structs and maps."""
     if v is None:
         return None
     if isinstance(v, pd.Timestamp):
@@ -22,9 +22,10 @@ def norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v.asDict(recursive=False).values())
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
+        # Structs and maps alike: (name, value) pairs by name, since maps carry no order.
+        return tuple((str(k), norm(x)) for k, x in sorted(v.items(), key=lambda kv: str(kv[0])))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
