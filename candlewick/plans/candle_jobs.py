@@ -8,8 +8,6 @@ read back.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,6 +257,3 @@ def backfill_latest_rankings(spark: SparkSession, folder: str) -> DataFrame:
     ranked = ranking.rank_within(days, ["as_of"], order)
     return ranked.select("as_of", "coin", "date", "realized_vol_5d", F.col("rank").cast("int"))
 
-
-def default_as_of() -> dt.datetime:
-    return dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
