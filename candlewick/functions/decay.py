@@ -25,7 +25,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ids = itertools.count()
@@ -64,40 +64,38 @@ def decayed_sums(
     end = f"{tag}_end"
     carry = f"{tag}_carry"
 
-    in_block = Window.partitionBy(*partition, blk).orderBy(*order)
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running_block = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    # Expressions are written as SQL text: one call per expression keeps plan building cheap.
+    in_block = f"PARTITION BY {', '.join([*partition, blk])} ORDER BY {', '.join(order)}"
     # Same sort as in_block: blocks are contiguous in the order, so (blk, order) is the order.
-    by_key = Window.partitionBy(*partition).orderBy(blk, *order)
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    by_key = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join([blk, *order])}"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    running = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
     out = df.withColumn(blk, F.floor(c_ref / F.lit(width)))
     out = out.select(
         "*",
         *[t.u.alias(u_cols[n]) for n, t in terms.items()],
-        *[F.min(c).over(whole_block).alias(base[c]) for c in c_cols],
-        F.lead(F.lit(1)).over(in_block).isNull().alias(end),
+        *[F.expr(f"min({c}) OVER ({in_block} {whole})").alias(base[c]) for c in c_cols],
+        F.expr(f"lead(1) OVER ({in_block}) IS NULL").alias(end),
     )
 
-    def p(t: DecayTerm) -> Column:
-        return (F.col(t.c_col) - F.col(base[t.c_col])) * F.lit(t.mult)
+    def p(t: DecayTerm) -> str:
+        return f"(({t.c_col} - {base[t.c_col]}) * {float(t.mult)!r}D)"
 
     out = out.select(
         "*",
-        *[
-            (F.exp(-p(t)) * F.sum(F.exp(p(t)) * F.col(u_cols[n])).over(running_block)).alias(l_cols[n])
-            for n, t in terms.items()
-        ],
+        *[F.expr(f"exp(-{p(t)}) * sum(exp({p(t)}) * {u_cols[n]}) OVER ({in_block} {running})").alias(l_cols[n])
+          for n, t in terms.items()],
     )
-    carry_struct = F.struct(
-        *[F.col(l_cols[n]).alias(f"l{i}") for i, n in enumerate(terms)],
-        *[F.col(c).alias(f"c{j}") for j, c in enumerate(c_cols)],
-    )
-    out = out.withColumn(carry, F.last(F.when(F.col(end), carry_struct), ignorenulls=True).over(before))
+    fields = [f"'l{i}', {l_cols[n]}" for i, n in enumerate(terms)] + [f"'c{j}', {c}" for j, c in enumerate(c_cols)]
+    out = out.withColumn(carry, F.expr(
+        f"last(CASE WHEN {end} THEN named_struct({', '.join(fields)}) END, true) "
+        f"OVER ({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    ))
     finals = []
     for i, (n, t) in enumerate(terms.items()):
         j = c_cols.index(t.c_col)
-        prev = F.col(carry)[f"l{i}"] * F.exp((F.col(carry)[f"c{j}"] - F.col(t.c_col)) * F.lit(t.mult))
-        finals.append(F.coalesce(F.col(l_cols[n]) + prev, F.col(l_cols[n])).alias(n))
+        prev = f"{carry}.l{i} * exp(({carry}.c{j} - {t.c_col}) * {float(t.mult)!r}D)"
+        finals.append(F.expr(f"coalesce({l_cols[n]} + {prev}, {l_cols[n]})").alias(n))
     drop = [blk, end, carry, *base.values(), *u_cols.values(), *l_cols.values()]
     return out.select("*", *finals).drop(*drop)

@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 N_EDGES = 11
 
 
-def _lerp(a: Column, b: Column, t: Column) -> Column:
-    """Linear interpolation written like NumPy's, exact at both ends."""
-    return F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
-
-
 def decile_edges(df: DataFrame, value: str = "next_volatility", key: str = "coin",
                  quantiles: int = 10) -> DataFrame:
     """Adds ``_cw_edges``: the distinct interpolated quantile edges of ``value`` per ``key``."""
@@ -35,19 +30,21 @@ def decile_edges(df: DataFrame, value: str = "next_volatility", key: str = "coin
         (F.row_number().over(by_value) - 1).alias("_cw_pos"),
         F.count(value).over(whole).alias("_cw_n"),
     )
-    n1 = F.col("_cw_n") - 1
+    # Edge expressions as SQL text (one call each); whole and fractional parts come from integers.
     picks = []
     for k in range(quantiles + 1):
-        lo = (n1 * k - (n1 * k) % quantiles) / quantiles
-        lo_val = F.max(F.when(F.col("_cw_pos") == lo, F.col(value))).over(whole)
-        hi_val = F.max(F.when(F.col("_cw_pos") == lo + 1, F.col(value))).over(whole)
-        frac = ((n1 * k) % quantiles) / F.lit(float(quantiles))
-        edge = F.when(frac == 0, lo_val).otherwise(_lerp(lo_val, hi_val, frac))
-        picks.append(edge)
-    with_edges = ranked.withColumn("_cw_edges", F.array_distinct(F.array(*picks)))
-    return with_edges.withColumn(
-        "_cw_edges", F.when(F.col("_cw_n") > 0, F.col("_cw_edges"))
-    ).drop("_cw_pos", "_cw_n")
+        scaled = f"((_cw_n - 1) * {k})"
+        lo = f"({scaled} div {quantiles})"
+        frac = f"(({scaled} % {quantiles}) / {float(quantiles)!r}D)"
+        a = f"max(CASE WHEN _cw_pos = {lo} THEN {value} END) OVER (PARTITION BY {key})"
+        b = f"max(CASE WHEN _cw_pos = {lo} + 1 THEN {value} END) OVER (PARTITION BY {key})"
+        # Linear interpolation written like NumPy's, exact at both ends.
+        picks.append(
+            f"CASE WHEN {frac} = 0 THEN {a} WHEN {frac} >= 0.5D THEN {b} - ({b} - {a}) * (1.0D - {frac}) "
+            f"ELSE {a} + ({b} - {a}) * {frac} END"
+        )
+    edges = F.expr(f"CASE WHEN _cw_n > 0 THEN array_distinct(array({', '.join(picks)})) END")
+    return ranked.withColumn("_cw_edges", edges).drop("_cw_pos", "_cw_n")
 
 
 def bucket_of(x: Column, edges: Column) -> Column:
