@@ -40,6 +40,9 @@ def resample_daily(candles: DataFrame, tie_breaker: str | None = None) -> DataFr
     order key is nulled together with the price so ``min_by``/``max_by`` skip
     candles without that price, whatever the row order of the input.
     """
+    missing = [c for c in ("coin", "timestamp_ms", "open", "high", "low", "close") if c not in candles.columns]
+    if missing:
+        raise ValueError(f"candles lack required columns: {missing}")
     key = candle_order(tie_breaker)
     return (
         candles.withColumn("date", ms_to_date("timestamp_ms"))

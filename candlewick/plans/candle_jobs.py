@@ -184,7 +184,7 @@ def build_candle_feature_table(spark: SparkSession, candles: DataFrame, path: st
     """Quarantine second-based rows, build the feature table, write it at ``path`` and read it back."""
     store.write_table(C.second_based_rows(candles), f"{path}/quarantine")
     table = features.feature_table(B.daily_bars(candles))
-    store.write_table(table, f"{path}/features")
+    write_features(table, f"{path}/features")
     return store.read_table(spark, f"{path}/features", FEATURE_TABLE_SCHEMA)
 
 
@@ -198,8 +198,14 @@ class EmptyFeatureTable(ValueError):
 
 
 def write_features(table: DataFrame, path: str) -> str:
-    """Store the feature table at ``path``, replacing the one stored before."""
-    return store.write_table(table.select(*FEATURE_TABLE_SCHEMA.fieldNames()), path)
+    """Store the feature table at ``path``, replacing the one stored before.
+
+    Each file is ordered by coin, then date.  The rows arrive clustered by coin
+    from the indicator windows, so a sort within partitions orders the output
+    without another shuffle.
+    """
+    ordered = table.select(*FEATURE_TABLE_SCHEMA.fieldNames()).sortWithinPartitions("coin", "date")
+    return store.write_table(ordered, path)
 
 
 def read_features(spark: SparkSession, path: str, for_training: bool = False) -> DataFrame:

@@ -21,6 +21,34 @@ ROW_WIDTH = 5
 PRICE_FIELDS = ["open", "high", "low", "close"]
 
 
+def read_snapshot_folder(spark, folder: str) -> DataFrame:
+    """Downloaded ``*.json`` files of a folder as rows of (file_name, body, size_bytes, landed_at).
+
+    Each file is read whole as one text value.  File scans skip zero-length
+    files, so names, sizes and times come from the folder listing (metadata
+    only, as Spark's own file index does) and an empty file gets an empty body.
+    """
+    import datetime as dt
+
+    from candlewick.schema import SNAPSHOT_FILE_SCHEMA
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listing = [
+        (st.getPath().getName(), st.getLen(),
+         dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=dt.timezone.utc))
+        for st in fs.listStatus(path) if st.isFile() and st.getPath().getName().endswith(".json")
+    ]
+    names = spark.createDataFrame(listing, "file_name string, size_bytes bigint, landed_at timestamp")
+    texts = (spark.read.option("wholetext", True).option("pathGlobFilter", "*.json").text(folder)
+             .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+                     F.col("value").alias("body")))
+    joined = names.join(texts, "file_name", "left")
+    out = joined.select("file_name", F.coalesce("body", F.lit("")).alias("body"), "size_bytes", "landed_at")
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_FILE_SCHEMA.fields])
+
+
 def parse_file_names(files: DataFrame) -> DataFrame:
     """Adds coin and snapshot_date from the file name; both NULL when the name does not fit."""
     name = F.col("file_name")

@@ -51,3 +51,21 @@ def test_parse_coerces_prices_and_keeps_rows(spark):
     rows = S.parse_candles(S.accepted_files(f)).orderBy("seq").collect()
     assert [(r.timestamp_ms, r.open, r.high, r.low, r.close) for r in rows] == [
         (1000, 1.5, 2.0, None, None), (2000, 1.0, 2.0, 3.0, None)]
+
+
+def test_read_snapshot_folder_keeps_zero_byte_files(spark, scratch):
+    # Made-up downloads for the test: one good file, one empty file, one that is not a snapshot.
+    import os
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "my_coin_2024-01-03.json"), "w") as fh:
+        fh.write("[[1704067200000, 100, 104, 95, 103]]")
+    open(os.path.join(folder, "b_2024-01-03.json"), "w").close()
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("ignored")
+    files = S.read_snapshot_folder(spark, folder)
+    got = {r.file_name: (r.body, r.size_bytes) for r in files.collect()}
+    assert got == {"my_coin_2024-01-03.json": ("[[1704067200000, 100, 104, 95, 103]]", 36),
+                   "b_2024-01-03.json": ("", 0)}
+    reasons = {r.file_name: r.reason for r in S.screen_files(files).collect()}
+    assert reasons == {"my_coin_2024-01-03.json": None, "b_2024-01-03.json": "zero_bytes"}
