@@ -46,32 +46,56 @@ def extended(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([vectors, rest[:, None]])
 
 
-def scan_list(queries: np.ndarray, rows: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each query the rows of a list that may be among its k nearest.
+def scan_list(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row) of a list that may be among the k nearest of a query.
 
-    Both are rotated. The first rows, compared in full, give the bound that the
-    others are tested against after each block of columns.
+    Both are rotated. The first rows, compared in full, give each query the bound
+    that the others are tested against after every block of columns.
     """
-    size = rows.shape[1]
-    lead = min(2 * k, len(rows))
-    found = []
-    first = ((queries**2).sum(1)[:, None] + (rows[:lead] ** 2).sum(1) - 2 * queries @ rows[:lead].T).clip(0)
-    bounds = np.partition(first, min(k, lead) - 1, axis=1)[:, min(k, lead) - 1]
-    for query, bound in zip(queries, bounds, strict=True):
-        alive, partial = np.arange(lead, len(rows)), np.zeros(len(rows) - lead)
-        for at in range(0, size, COLUMNS):
-            partial += ((rows[alive, at : at + COLUMNS] - query[at : at + COLUMNS]) ** 2).sum(1)
-            seen = min(at + COLUMNS, size)
-            slack = (1 + CERTAINTY / np.sqrt(seen)) ** 2 if seen < size else 1 + 1e-9
-            stays = partial * (size / seen) <= bound * slack
-            alive, partial = alive[stays], partial[stays]
-            if not len(alive):
-                break
-        found.append(np.concatenate([np.arange(lead), alive]))
-    return found
-
-
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int | None = None, probes: int | None = None) -> DataFrame:
+    size, lead = rows.shape[1], min(2 * k, len(rows))
+
+    def distances(part: slice, columns: slice) -> np.ndarray:
+        left, right = queries[:, columns], rows[part, columns]
+        return ((left**2).sum(1)[:, None] + (right**2).sum(1) - 2 * left @ right.T).clip(0)
+
+    first = distances(slice(lead), slice(None))
+    bound = np.partition(first, min(k, lead) - 1, axis=1)[:, min(k, lead) - 1]
+    partial = distances(slice(lead, None), slice(COLUMNS))
+
+    def stays(partial: np.ndarray, bound: np.ndarray, seen: int) -> np.ndarray:
+        slack = (1 + CERTAINTY / np.sqrt(seen)) ** 2 if seen < size else 1 + 1e-9
+        return partial * (size / seen) <= bound * slack
+
+    query, row = np.nonzero(stays(partial, bound[:, None], min(COLUMNS, size)))
+    partial = partial[query, row]
+    for at in range(COLUMNS, size, COLUMNS):
+        columns = slice(at, at + COLUMNS)
+        partial = partial + ((queries[query, columns] - rows[row + lead, columns]) ** 2).sum(1)
+        alive = stays(partial, bound[query], min(at + COLUMNS, size))
+        query, row, partial = query[alive], row[alive], partial[alive]
+    every = np.arange(len(queries))
+    return np.concatenate([np.repeat(every, lead), query]), np.concatenate([np.tile(np.arange(lead), len(queries)), row + lead])
+
+
+def first_of_each(group: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the k best of each group, ties to the smaller id."""
+    order = np.lexsort((ids, -score, group))
+    ordered = group[order]
+    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+
+
+def probes_for(recall: float, points: np.ndarray, centres: np.ndarray, k: int) -> int:
+    """Lists to search so that this share of the true nearest is found, measured on the fitted sample."""
+    chosen = np.random.default_rng(6).permutation(len(points))[:300]
+    weight = (centres**2).sum(1)
+    near = np.argsort((points**2).sum(1) - 2 * points[chosen] @ points.T, axis=1)[:, 1 : k + 1]
+    order = np.argsort(np.argsort(weight - 2 * points[chosen] @ centres.T, axis=1), axis=1)
+    place = np.argmin(weight - 2 * points @ centres.T, axis=1)
+    needed = np.sort(order[np.arange(len(chosen))[:, None], place[near]], axis=None)
+    return int(needed[int(recall * (len(needed) - 1))]) + 1 if len(needed) else len(centres)
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int | None = None, recall: float = 0.97) -> DataFrame:
     """The k rows of `vectors` with the largest inner product for each of `queries`.
 
     Both have (vec_id, embedding). Returns (query_id, rank, vec_id, score), best
@@ -84,8 +108,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
 
     Lists are fitted on at most SAMPLE vectors, and every vector is in one of
     them. There are about as many lists as the square root of the number of
-    vectors, 4,096 at most; `probes` of them are searched for a query (a quarter,
-    at least 8), and more where these hold few vectors.
+    vectors, 4,096 at most. A query searches its closest lists: as many as find
+    `recall` of the true nearest within the sample, and more where these hold few
+    vectors.
     """
     spark = vectors.sparkSession
     fit = F.col("embedding").isNotNull() & F.expr(
@@ -112,8 +137,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
     turn = rotation(size + 1)
     points = extended(np.stack(sample.to_list()), longest) @ turn
     lists = lists or int(np.clip(np.sqrt(rows), 1, min(4096, len(points))))
-    probes = min(lists, probes or max(8, lists // 4))
     centres = fit_centres(points, lists)
+    probes = probes_for(recall, points, centres, k)
     weight = (centres**2).sum(1)
 
     def matrix(column: pa.Array) -> np.ndarray:
@@ -150,19 +175,29 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
             )
 
     def scan(asked: pa.Table, part: pa.Table) -> pa.Table:
-        found: list[tuple[np.ndarray, ...]] = []
-        if asked.num_rows and part.num_rows:
-            given, rows = matrix(asked["embedding"].combine_chunks()), matrix(part["embedding"].combine_chunks())
-            ids, query_ids = part["ids"].to_pylist(), asked["query_id"].to_numpy()
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if part.num_rows:
+            rows = matrix(part["embedding"].combine_chunks())
+            copies = part["ids"].combine_chunks()
+            starts, ids = copies.offsets.to_numpy(), copies.values.to_numpy()
             turned = extended(rows, longest) @ turn
-            sought = np.hstack([given, np.zeros((len(given), 1))]) @ turn
-            for own, query, near in zip(query_ids, given, scan_list(sought, turned, k + 1), strict=True):
-                score = rows[near] @ query
-                best = near[score >= -np.partition(-score, min(k, len(score) - 1))[min(k, len(score) - 1)]]
-                pairs = sorted((-float(rows[r] @ query), i) for r in best for i in ids[r] if i != own)[:k]
-                found.append((np.full(len(pairs), own), np.array([i for _, i in pairs], np.int64), np.array([-s for s, _ in pairs])))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.empty(0, np.int64)] * 2 + [np.empty(0)]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
+            for at in range(0, asked.num_rows, 512):
+                some = asked.slice(at, 512)
+                given, own = matrix(some["embedding"].combine_chunks()), some["query_id"].to_numpy()
+                query, row = scan_list(np.hstack([given, np.zeros((len(given), 1))]) @ turn, turned, k + 1)
+                score = np.einsum("ij,ij->i", given[query], rows[row])
+                best = first_of_each(query, score, ids[starts[row]], k + 1)
+                query, row, score = query[best], row[best], score[best]
+                count = starts[row + 1] - starts[row]
+                taken = np.repeat(np.arange(len(row)), count)
+                vec_id = ids[starts[row[taken]] + np.arange(len(taken)) - np.repeat(np.cumsum(count) - count, count)]
+                query, score = query[taken], score[taken]
+                other = vec_id != own[query]
+                query, score, vec_id = query[other], score[other], vec_id[other]
+                best = first_of_each(query, score, vec_id, k)
+                found.append((own[query[best]], vec_id[best], score[best]))
+        columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
 
     asked = usable(queries).dropDuplicates(["vec_id"]).where(F.size("embedding") == size).mapInArrow(
         probe, "list long, part long, query_id long, embedding array<double>"
