@@ -28,8 +28,9 @@ BUCKET = 100
 BLOCK = 400
 #: Estimated similarities from which two sets go on to the exact check, in small
 #: buckets and against the pivot of a large one; and from which a set leaves a large
-#: bucket, because all its partners are then close enough to the pivot as well.
-CLOSE, NEAR_PIVOT, AT_PIVOT = 0.6, 0.4, 0.9
+#: bucket. A partner of such a set is at most 0.2 farther from the pivot than the set
+#: is, so it goes on to the exact check with it.
+CLOSE, NEAR_PIVOT, AT_PIVOT = 0.6, 0.3, 0.65
 
 RANDOM = np.random.default_rng(5)
 FACTORS = RANDOM.integers(1 << 62, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -130,7 +131,7 @@ def close_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     )
     edges = None
     while True:
-        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot")).where("size > 1")
+        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min_by("doc_id", F.xxhash64("doc_id", "path")).alias("pivot")).where("size > 1")
         bucketed = saved(members.join(sizes, "path").join(sets, "doc_id"), "buckets")
         small = bucketed.where(F.col("size") <= BUCKET).select("path", "doc_id", "hashes")
         found = small.repartition("path").sortWithinPartitions("path").mapInArrow(compare_buckets, "a long, b long")
