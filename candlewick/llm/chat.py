@@ -42,7 +42,7 @@ class ChatTemplate:
     def escaped(self, text: Column) -> Column:
         """Text without control strings: one more backslash after the first character of each."""
         first, rest = self._marks()
-        return F.regexp_replace(text, f"(?<={first})(?=\\\\*(?:{rest}))", r"\\\\")
+        return F.regexp_replace(text, f"(?<={first})(?=\\\\*(?:{rest}))", r"\\")
 
     def unescaped(self, text: Column) -> Column:
         first, rest = self._marks()

@@ -40,6 +40,11 @@ def fit_centres(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def as_query(vectors: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """Rotated vectors whose further component is zero."""
+    return vectors @ turn[:-1]
+
+
 def extended(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Vectors with the component that makes their length `longest`."""
     rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
@@ -49,7 +54,7 @@ def extended(vectors: np.ndarray, longest: float) -> np.ndarray:
 def scan_list(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, row) of a list that may be among the k nearest of a query.
 
-    Both are rotated. The first rows, compared in full, give each query the bound
+    Both are rotated, and single precision is enough here. The first rows, compared in full, give each query the bound
     that the others are tested against after every block of columns.
     """
     size, lead = rows.shape[1], min(2 * k, len(rows))
@@ -63,7 +68,7 @@ def scan_list(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray
     partial = distances(slice(lead, None), slice(COLUMNS))
 
     def stays(partial: np.ndarray, bound: np.ndarray, seen: int) -> np.ndarray:
-        slack = (1 + CERTAINTY / np.sqrt(seen)) ** 2 if seen < size else 1 + 1e-9
+        slack = (1 + CERTAINTY / np.sqrt(seen)) ** 2 if seen < size else 1.0001
         return partial * (size / seen) <= bound * slack
 
     query, row = np.nonzero(stays(partial, bound[:, None], min(COLUMNS, size)))
@@ -84,12 +89,17 @@ def first_of_each(group: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int)
     return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
 
 
-def probes_for(recall: float, points: np.ndarray, centres: np.ndarray, k: int) -> int:
-    """Lists to search so that this share of the true nearest is found, measured on the fitted sample."""
+def probes_for(recall: float, points: np.ndarray, sought: np.ndarray, centres: np.ndarray, k: int) -> int:
+    """Lists to search so that this share of the true nearest is found, measured on the fitted sample.
+
+    `sought` are the same vectors as `points`, extended as queries are.
+    """
     chosen = np.random.default_rng(6).permutation(len(points))[:300]
     weight = (centres**2).sum(1)
-    near = np.argsort((points**2).sum(1) - 2 * points[chosen] @ points.T, axis=1)[:, 1 : k + 1]
-    order = np.argsort(np.argsort(weight - 2 * points[chosen] @ centres.T, axis=1), axis=1)
+    distance = (points**2).sum(1) - 2 * sought[chosen] @ points.T
+    distance[np.arange(len(chosen)), chosen] = np.inf
+    near = np.argsort(distance, axis=1)[:, : min(k, len(points) - 1)]
+    order = np.argsort(np.argsort(weight - 2 * sought[chosen] @ centres.T, axis=1), axis=1)
     place = np.argmin(weight - 2 * points @ centres.T, axis=1)
     needed = np.sort(order[np.arange(len(chosen))[:, None], place[near]], axis=None)
     return int(needed[int(recall * (len(needed) - 1))]) + 1 if len(needed) else len(centres)
@@ -135,10 +145,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
     distinct = distinct.where(F.size("embedding") == size)
     sample = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toPandas()["embedding"]
     turn = rotation(size + 1)
-    points = extended(np.stack(sample.to_list()), longest) @ turn
+    fitted = np.stack(sample.to_list())
+    points = extended(fitted, longest) @ turn
     lists = lists or int(np.clip(np.sqrt(rows), 1, min(4096, len(points))))
     centres = fit_centres(points, lists)
-    probes = probes_for(recall, points, centres, k)
+    probes = probes_for(recall, points, as_query(fitted, turn), centres, k)
     weight = (centres**2).sum(1)
 
     def matrix(column: pa.Array) -> np.ndarray:
@@ -162,7 +173,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
             if not batch.num_rows:
                 continue
             given = matrix(batch["embedding"])
-            order = np.argsort(weight - 2 * np.hstack([given, np.zeros((len(given), 1))]) @ turn @ centres.T, axis=1)
+            order = np.argsort(weight - 2 * as_query(given, turn) @ centres.T, axis=1)
             before = np.cumsum(held[order], axis=1) - held[order]
             wanted = (np.arange(lists) < probes) | (before < 4 * k)
             which, rank = np.nonzero(wanted)
@@ -180,11 +191,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
             rows = matrix(part["embedding"].combine_chunks())
             copies = part["ids"].combine_chunks()
             starts, ids = copies.offsets.to_numpy(), copies.values.to_numpy()
-            turned = extended(rows, longest) @ turn
+            turned = (extended(rows, longest) @ turn).astype(np.float32)
             for at in range(0, asked.num_rows, 512):
                 some = asked.slice(at, 512)
                 given, own = matrix(some["embedding"].combine_chunks()), some["query_id"].to_numpy()
-                query, row = scan_list(np.hstack([given, np.zeros((len(given), 1))]) @ turn, turned, k + 1)
+                sought = as_query(given, turn).astype(np.float32)
+                query, row = scan_list(sought, turned, k + 1)
                 score = np.einsum("ij,ij->i", given[query], rows[row])
                 best = first_of_each(query, score, ids[starts[row]], k + 1)
                 query, row, score = query[best], row[best], score[best]
