@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from candlewick.llm.tables import saved
 
@@ -247,3 +249,9 @@ def remove_repeats(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     return texts.join(places, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
         remove_places, "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
     )
+
+
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Bytes as text, without characters of which only a part is left."""
+    return kept.map(lambda part: None if part is None else part.decode("utf-8", "ignore"))
