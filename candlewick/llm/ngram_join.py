@@ -35,7 +35,7 @@ CLOSE, NEAR_PIVOT, AT_PIVOT = 0.6, 0.3, 0.65
 RANDOM = np.random.default_rng(5)
 FACTORS = RANDOM.integers(1 << 62, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
-WORDS = Memo(lambda word: xxhash.xxh64_intdigest(word))
+WORDS = Memo(xxhash.xxh64_intdigest, 1 << 16)
 
 
 def ngrams(text: str, n: int) -> np.ndarray:

@@ -24,7 +24,7 @@ from candlewick.llm.vocab import Memo
 #: Buckets for words; labelled texts that the machine is fitted on, at most.
 BUCKETS, SAMPLE = 1 << 15, 6_000
 RANK = 4
-WORD_BUCKETS = Memo(lambda word: xxhash.xxh32_intdigest(word) % BUCKETS)
+WORD_BUCKETS = Memo(lambda word: xxhash.xxh32_intdigest(word) % BUCKETS, 1 << 16)
 #: Kinds of bytes: other, lower case, upper case, digit, space, line end, punctuation, part of a longer character.
 KIND = np.zeros(256, np.uint8)
 for kind, members in enumerate((range(97, 123), range(65, 91), range(48, 58), (32, 9), (10, 13)), start=1):
