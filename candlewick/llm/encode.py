@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.tables import in_slices
 from candlewick.llm.vocab import SAFE_CUT, ByteVocabulary, byte_vocabulary
 
 #: Texts of more characters are cut and their pieces encoded by different tasks.
@@ -109,7 +110,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_vocabulary(vocabulary).encode
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pa.record_batch([batch["doc_id"], id_lists([encode(t) for t in batch["text"].to_pylist()])], ["doc_id", "ids"])
 
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling = byte_vocabulary(vocabulary).spelling
         spell = [spelling.get(i, b"") for i in range(max(spelling) + 1)].__getitem__
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [b"".join(map(spell, ids or ())).decode("utf-8", "replace") for ids in batch["ids"].to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*names, "decoded"])
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.tables import saved
+from candlewick.llm.tables import in_slices, saved
 
 WHITE_SPACE = b" \t\n\v\f\r"
 #: Runs that one merge takes in.
@@ -38,7 +38,7 @@ def digest_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, n_chars, digest): SHA-256 of each text without ASCII white space; null counts as empty."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             found = [hashlib.sha256(text.translate(None, WHITE_SPACE)).digest() for text in texts]
             yield pa.record_batch([batch["doc_id"], pc.utf8_length(batch["text"]).cast(pa.int64()), pa.array(found)], ["doc_id", "n_chars", "digest"])

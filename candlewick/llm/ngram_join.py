@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
-from candlewick.llm.tables import saved
+from candlewick.llm.tables import in_slices, saved
 from candlewick.llm.vocab import Memo
 
 COORDINATES = 64
@@ -63,7 +63,7 @@ def embed(docs: DataFrame, n: int) -> DataFrame:
     """(doc_id, same, hashes): `same` is equal for equal sets of n-grams; both are null for texts without words."""
 
     def embed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             same, hashes = [], []
             for text in batch["text"].to_pylist():
                 grams = ngrams(text, n)
@@ -175,7 +175,7 @@ def similar_sets(docs: DataFrame, clusters: DataFrame, n: int, similarity: float
     """
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [ngrams(text, n).tobytes() for text in batch["text"].to_pylist()]
             yield pa.record_batch([*batch.columns[1:], pa.array(sets, pa.binary())], [*batch.schema.names[1:], "grams"])
 

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.tables import in_slices
 from candlewick.llm.vocab import word_vocabulary
 
 #: Token ids that a task holds before it packs them (4 bytes each).
@@ -138,7 +139,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, capacity:
             for document in held.keys() - kept:
                 del held[document]
 
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = encode(text) + end
                 held[read] = (doc_id, ids)

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from candlewick.llm.tables import saved
+from candlewick.llm.tables import in_slices, saved
 
 WINDOW = 200
 #: Bytes of the strings that the first digit is made of.
 SEED = 32
 #: Window starts hashed at a time.
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 #: Bits that hold a position within a segment.
 POSITION = np.uint64((1 << 21) - 1)
 #: Distinct surroundings of one first digit that a task compares; above it, every window becomes a row.
@@ -99,7 +99,7 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     Stretches that already repeat within the batch are reported without a digit,
     and only one of each goes on to be compared with the rest of the corpus.
     """
-    for batch in batches:
+    for batch in in_slices(batches):
         text, ends = joined_texts(batch["text"])
         ids, starts = batch["doc_id"].to_numpy(zero_copy_only=False), np.concatenate([[0], ends])
         for digit, around, document, first, more in stretches(text, ends):
@@ -119,7 +119,7 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the asked stretches of each text."""
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = [
             (ask["digit"], ask["large"], doc_id, ask["place"], text[ask["place"] >> 8 : (ask["place"] >> 8) + (ask["place"] & 255) + WINDOW])
             for doc_id, text, asked in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["asked"].to_pylist(), strict=True)
@@ -187,7 +187,7 @@ def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without the bytes that its repeated windows cover."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
-    for batch in batches:
+    for batch in in_slices(batches):
         kept, spans, sizes = [], [], []
         for text, places in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["places"].to_pylist(), strict=True):
             sizes.append(len(text))

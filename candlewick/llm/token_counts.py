@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.tables import in_slices
 from candlewick.llm.vocab import SAFE_CUT, ByteVocabulary, Memo, byte_vocabulary
 
 
@@ -54,7 +55,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, after_space = byte_vocabulary(vocabulary), counts_after_space(vocabulary, whole)
-        for batch in batches:
+        for batch in in_slices(batches):
             counts = []
             for text in batch["text"].to_pylist():
                 first, *rest = SAFE_CUT.split(text)

@@ -25,7 +25,7 @@ SAFE_CUT = re.compile(r" (?=\S)")
 #: How a word-end vocabulary splits lower-cased text; white space is dropped.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Entries of a memo, some 200 bytes each. A Python worker keeps its memos from one operator to the next.
-MEMO_ENTRIES = 1 << 19
+MEMO_ENTRIES = 1 << 18
 
 
 def read_vocabulary(path: str) -> str:
