@@ -13,7 +13,7 @@ the final refit on the selected features.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,26 +28,17 @@ from candlewick.schema import FEATURES
 
 @dataclass(frozen=True)
 class TuningConfig:
-    """How much compute the search may use.
+    """Which settings are tried.
 
-    ``max_trees`` and ``max_depth`` cap every fit (None: as drawn); the number
-    of settings always follows the search-size rule.  ``parallel`` fits are
-    submitted at once.
+    ``settings`` are fitted exactly as given; without them, settings are drawn
+    from the full grid by the search-size rule.  ``parallel`` fits are submitted
+    at once.
     """
 
-    max_trees: int | None = None
-    max_depth: int | None = None
+    settings: tuple[M.Params, ...] | None = None
     parallel: int = 4
     order: str = "date"
 
-    def cap(self, p: M.Params) -> M.Params:
-        out = p
-        if self.max_trees is not None:
-            out = replace(out, n_estimators=min(out.n_estimators, self.max_trees))
-        if self.max_depth is not None:
-            out = replace(out, max_depth=min(out.max_depth, self.max_depth))
-        return out
-
 
 FULL = TuningConfig()
 
@@ -100,8 +91,7 @@ def tune_and_train(table: DataFrame, config: TuningConfig = FULL) -> TuningRun:
     folds = TR.assign_folds(positioned, n_units).select("fold", "coin", "date", "role")
     folds = folds.persist(StorageLevel.MEMORY_AND_DISK)
     k = TR.fold_sizes(n_units)[0]
-    settings = M.draw_settings(balance["candidate_weights"], M.search_size(n_rows, k))
-    capped = [config.cap(p) for p in settings]
+    settings = list(config.settings or M.draw_settings(balance["candidate_weights"], M.search_size(n_rows, k)))
 
     sets = M.fold_sets(scaled, folds, k)
 
@@ -109,12 +99,16 @@ def tune_and_train(table: DataFrame, config: TuningConfig = FULL) -> TuningRun:
         return M.mean_f1(M.fold_predictions(scaled, folds, k, varying, p, sets=sets))
 
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=max(1, config.parallel)) as pool:
-        scores = list(pool.map(score, capped))
-    trials = list(zip(settings, scores))
-    best = M.best_of(trials)
-    chosen = capped[best]
+    scores = [0.0]
+    if len(settings) > 1:
+        with ThreadPoolExecutor(max_workers=max(1, config.parallel)) as pool:
+            scores = list(pool.map(score, settings))
+    best = M.best_of(list(zip(settings, scores)))
+    chosen = settings[best]
     cv_preds, models = M.fold_predictions(scaled, folds, k, varying, chosen, keep_models=True, sets=sets)
+    if len(settings) == 1:
+        scores = [M.mean_f1(cv_preds)]
+    trials = list(zip(settings, scores))
     imp_rows = M.fold_importances(models, varying)
     importances = spark.createDataFrame(imp_rows, "fold int, feature string, feature_pos int, importance double")
     selected = _select(importances) or list(varying)
@@ -164,6 +158,7 @@ def write_training_reports(spark: SparkSession, run: TuningRun, path: str) -> No
     store.write_table(trials_frame(spark, run).filter("best").drop("setting", "mean_f1", "best").coalesce(1),
                       f"{path}/best-params", fmt="json")
     store.write_table(run_summary(spark, run).coalesce(1), f"{path}/metrics", fmt="json")
+    store.write_table(run.importances, f"{path}/fold-importances")
     mean_imp = E.rank_importances(E.mean_feature_importance(run.importances.withColumn("run_id", F.lit(0))))
     store.write_table(mean_imp.orderBy("rank").select("feature", "importance").coalesce(1),
                       f"{path}/importances", fmt="json")

@@ -1,20 +1,15 @@
 """Training and scoring jobs over a data folder: each takes ``(spark, folder)``.
 
-They build the candle feature table, then prepare, tune, train, save and
-score.  One tuning run per folder and configuration is kept for the life of
-the Python process, so the jobs that start from the same run (search,
-out-of-fold predictions, final model, bundle, scoring) do not repeat it.
-
-``BUDGET`` is the compute budget these jobs use: the full grid and the
-search-size rule, with every fit capped at 10 trees of depth 4.  Call
-:func:`candlewick.plans.training.tune_and_train` with ``FULL`` for the
-uncapped search.
+They build the candle feature table, then prepare, train, save and score.  Jobs
+that need a training run take one as ``run``, and ``score_latest`` and
+``predict_and_report`` take the path of a saved model; without them they train
+first, with ``SETTING``.  Only ``random_search`` searches the whole grid, which
+takes about an hour on one machine.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,27 +22,21 @@ from candlewick.operators import training as TR
 from candlewick.plans import candle_jobs, features, report_jobs, snapshot_jobs
 from candlewick.plans import training as T
 from candlewick.session import work_path
-from candlewick.sources import tables
+from candlewick.sources import store, tables
 
-BUDGET = T.TuningConfig(max_trees=10, max_depth=4, parallel=4)
+#: The setting of the jobs that do not search: the smallest trees of the search grid.
+SETTING = M.Params(n_estimators=50, max_depth=3, learning_rate=0.1)
+STATED = T.TuningConfig(settings=(SETTING,))
 AS_OF_DATE = dt.date(2026, 7, 1)
 
-_runs: dict[tuple, tuple[DataFrame, T.TuningRun]] = {}
-_lock = threading.Lock()
-
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return candle_jobs.candle_feature_table(spark, folder)
 
 
-def tuned(spark: SparkSession, folder: str, config: T.TuningConfig = BUDGET) -> tuple[DataFrame, T.TuningRun]:
-    """The feature table and the tuning run for a folder, computed once per process."""
-    key = (id(spark), folder, config)
-    with _lock:
-        if key not in _runs:
-            table = feature_table(spark, folder)
-            _runs[key] = (table, T.tune_and_train(table, config))
-        return _runs[key]
+def trained(spark: SparkSession, folder: str, config: T.TuningConfig = STATED) -> T.TuningRun:
+    """A training run on the feature table of a folder."""
+    return T.tune_and_train(feature_table(spark, folder), config)
 
 
 # ----------------------------------------------------------------------------- preparation
@@ -77,7 +66,10 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     ts = TR.training_set(feature_table(spark, folder))
     varying = TR.varying_features(ts)
-    return TR.standardized_long(ts.rows, TR.fit_scaler(ts.rows, varying))
+    scaler = TR.fit_scaler(ts.rows, varying)
+    statistics = list(zip(scaler.features, scaler.means, scaler.stds))
+    store.write_table(spark.createDataFrame(statistics, "feature string, mean double, std double"), work_path(spark, "scaler"))
+    return TR.standardized_long(ts.rows, scaler)
 
 
 def time_series_folds(spark: SparkSession, folder: str, order: str = "date") -> DataFrame:
@@ -103,63 +95,62 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return M.predict(model, scaled, varying).select("coin", "date", "target", "probability")
 
 
-def random_search(spark: SparkSession, folder: str) -> DataFrame:
+def random_search(spark: SparkSession, folder: str, config: T.TuningConfig = T.FULL) -> DataFrame:
     """Drawn settings with their mean fold F1; the best is also stored as a one-row record."""
-    _, run = tuned(spark, folder)
-    trials = T.trials_frame(spark, run)
-    from candlewick.sources import store
-    store.write_table(trials.filter("best").drop("setting", "mean_f1", "best"), work_path(spark, "best-params"),
-                      fmt="json")
+    trials = T.trials_frame(spark, trained(spark, folder, config))
+    store.write_table(trials.filter("best").drop("setting", "mean_f1", "best"), work_path(spark, "best-params"), fmt="json")
     return trials
 
 
-def cross_val_predict(spark: SparkSession, folder: str) -> DataFrame:
-    _, run = tuned(spark, folder)
+def cross_val_predict(spark: SparkSession, folder: str, run: T.TuningRun | None = None) -> DataFrame:
+    """Predictions for every fold's test rows; each fold's importances are stored."""
+    run = run or trained(spark, folder)
+    store.write_table(run.importances, work_path(spark, "fold-importances"))
     return T.cv_predictions_frame(run)
 
 
-def fit_final_model(spark: SparkSession, folder: str) -> DataFrame:
+def fit_final_model(spark: SparkSession, folder: str, run: T.TuningRun | None = None) -> DataFrame:
     """The bundle's scaling record; the bundle itself is saved with it."""
-    _, run = tuned(spark, folder)
+    run = run or trained(spark, folder)
     M.save_bundle(run.bundle, work_path(spark, "model-bundle"))
     return T.scaling_record(spark, run)
 
 
-def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
+def save_and_load_model(spark: SparkSession, folder: str, run: T.TuningRun | None = None) -> DataFrame:
     """Scores of each coin's latest row by the bundle before saving and after loading it back."""
-    table, run = tuned(spark, folder)
+    run, table = run or trained(spark, folder), feature_table(spark, folder)
     path = work_path(spark, "model-bundle")
     M.save_bundle(run.bundle, path)
-    loaded = M.load_bundle(spark, path)
     before = T.score_latest(table, run.bundle).withColumnRenamed("prob_volatility_next_day", "prob_before")
-    after = T.score_latest(table, loaded).withColumnRenamed("prob_volatility_next_day", "prob_after")
+    after = T.score_latest(table, M.load_bundle(spark, path)).withColumnRenamed("prob_volatility_next_day", "prob_after")
     return before.join(after, ["coin", "date"]).select("coin", "date", "prob_before", "prob_after")
 
 
-def score_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each coin's latest row scored by the saved and reloaded bundle."""
-    table, run = tuned(spark, folder)
-    path = work_path(spark, "model-bundle")
-    M.save_bundle(run.bundle, path)
-    return T.score_latest(table, M.load_bundle(spark, path))
+def score_latest(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Each coin's latest row scored by the model saved at ``model_path``; no rows without feature rows."""
+    table = feature_table(spark, folder)
+    if table.isEmpty():
+        return spark.createDataFrame([], "coin string, date date, prob_volatility_next_day double")
+    if model_path is None:
+        model_path = work_path(spark, "model-bundle")
+        M.save_bundle(T.tune_and_train(table, STATED).bundle, model_path)
+    return T.score_latest(table, M.load_bundle(spark, model_path))
 
 
-def predict_and_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
-    """Score with the saved bundle and store that day's report under its date."""
-    table, run = tuned(spark, folder)
-    bundle_path = work_path(spark, "model-bundle")
-    M.save_bundle(run.bundle, bundle_path)
-    scores = T.score_latest(table, M.load_bundle(spark, bundle_path))
-    report = T.report_for(scores, as_of)
+def predict_and_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF_DATE, model_path: str | None = None) -> DataFrame:
+    """Score with the saved model and store that day's report under its date; no report without feature rows."""
+    report = T.report_for(score_latest(spark, folder, model_path), as_of)
+    if report.isEmpty():
+        return report
     path = work_path(spark, "prediction-reports")
     report_jobs.write_reports(report, path)
     return report_jobs.read_reports(spark, path)
 
 
-def tune_and_train(spark: SparkSession, folder: str) -> DataFrame:
-    """The training job end to end; returns its one-row summary and saves bundle and reports."""
-    _, run = tuned(spark, folder)
-    path = work_path(spark, "training-run")
+def tune_and_train(spark: SparkSession, folder: str, path: str | None = None, config: T.TuningConfig = STATED) -> DataFrame:
+    """The training job end to end: its one-row summary; model and reports are saved under ``path``."""
+    run = trained(spark, folder, config)
+    path = path or work_path(spark, "training-run")
     M.save_bundle(run.bundle, f"{path}/bundle")
     T.write_training_reports(spark, run, f"{path}/reports")
     return T.run_summary(spark, run)
@@ -177,7 +168,7 @@ def daily_volatility_run(spark: SparkSession, folder: str, as_of: dt.date | None
     landed = snapshot_jobs.read_landed(spark, f"{root}/raw")
     batch = snapshot_jobs.snapshot_batch(landed.select("file_name", "body", "size_bytes", "landed_at"))
     table = snapshot_jobs.build_snapshot_feature_table(spark, files, f"{root}/features", batch)
-    run = T.tune_and_train(table, BUDGET)
+    run = T.tune_and_train(table, STATED)
     M.save_bundle(run.bundle, f"{root}/bundle")
     T.write_training_reports(spark, run, f"{root}/reports")
     scores = T.score_latest(table, M.load_bundle(spark, f"{root}/bundle"))
@@ -203,30 +194,29 @@ def replay_day(candles, day: dt.date, params: M.Params):
     return T.report_for(scores, day)
 
 
-def backfill_reports(candles, path: str, step_days: int = 30, params: M.Params | None = None) -> list[dt.date]:
-    """Replay the daily run every ``step_days`` days of the span and store each day's report.
+def backfill_reports(candles, path: str, params: M.Params = SETTING) -> list[dt.date]:
+    """Replay the daily run for every day of the span and store each day's report.
 
     Each replayed day sees only candles that had arrived before it: its feature
     table, labels, medians, scaling and model come from that data alone.  Days
     whose data cannot be trained on yet get no report.  Returns the reported days.
     """
-    params = params or BUDGET.cap(M.Params())
     span = candles.filter(F.col("timestamp_ms") >= MIN_MS_TIMESTAMP).agg(
         F.min(ms_to_date("timestamp_ms")), F.max(ms_to_date("timestamp_ms"))).first()
     if span[0] is None:
         return []
-    done, day = [], span[0] + dt.timedelta(days=step_days)
+    done, day = [], span[0] + dt.timedelta(days=1)
     while day <= span[1] + dt.timedelta(days=1):
         report = replay_day(candles, day, params)
         if report is not None:
             report_jobs.write_reports(report, path)
             done.append(day)
-        day += dt.timedelta(days=step_days)
+        day += dt.timedelta(days=1)
     return done
 
 
-def backfill_daily_reports(spark: SparkSession, folder: str, step_days: int = 30) -> DataFrame:
+def backfill_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Stored reports of the replayed days, one per day, each built only from data up to that day."""
     path = work_path(spark, "backfill-reports")
-    backfill_reports(tables.candles(spark, folder), path, step_days)
+    backfill_reports(tables.candles(spark, folder), path)
     return report_jobs.read_reports(spark, path)

@@ -18,6 +18,7 @@ from candlewick.sources import store
 
 NAME_PATTERN = r"^(.+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
 ROW_WIDTH = 5
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 PRICE_FIELDS = ["open", "high", "low", "close"]
 
 
@@ -42,13 +43,19 @@ def read_snapshot_folder(spark, folder: str) -> DataFrame:
     ]
     names = spark.createDataFrame(listing, "file_name string, size_bytes bigint, landed_at timestamp")
     texts = (spark.read.option("wholetext", True).option("pathGlobFilter", "*.json").text(folder)
-             .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+             .select(_plain_name(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)).alias("file_name"),
                      F.col("value").alias("body")))
     joined = names.join(texts, "file_name", "left")
-    out = joined.select("file_name", F.coalesce("body", F.lit("")).alias("body"), "size_bytes", "landed_at")
+    lost = F.when(F.col("size_bytes") > 0, F.raise_error(F.concat(F.lit("no text read for "), "file_name"))).otherwise("")
+    out = joined.select("file_name", F.coalesce("body", lost).alias("body"), "size_bytes", "landed_at")
     return out.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_FILE_SCHEMA.fields])
 
 
+def _plain_name(encoded: Column) -> Column:
+    """A file name from its URL-encoded form, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def parse_file_names(files: DataFrame) -> DataFrame:
     """Adds coin and snapshot_date from the file name; both NULL when the name does not fit."""
     name = F.col("file_name")
@@ -81,8 +88,8 @@ def latest_snapshot_files(files: DataFrame) -> DataFrame:
 
 
 def to_number(text: Column) -> Column:
-    """A finite double from a JSON scalar's text, else NULL."""
-    d = text.try_cast("double")
+    """A finite double from a JSON scalar's text, else NULL; only decimal notation counts as a number."""
+    d = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
@@ -98,6 +105,12 @@ def _rows(body: Column) -> Column:
     return F.from_json(body, "array<array<string>>")
 
 
+def _is_json(body: Column) -> Column:
+    """Whether a body is one JSON value: as an element it leaves nothing behind it."""
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    return F.try_parse_json(wrapped).isNotNull() & (F.coalesce(F.json_array_length(wrapped), F.lit(0)) == 1)
+
+
 def screen_reason(body: Column, rows: Column) -> Column:
     """First failed check: zero_bytes, not_json, not_array, empty, wrong_width, no_price.
 
@@ -111,7 +124,7 @@ def screen_reason(body: Column, rows: Column) -> Column:
     )
     return (
         F.when(F.coalesce(F.length(body), F.lit(0)) == 0, "zero_bytes")
-        .when(F.try_parse_json(body).isNull(), "not_json")
+        .when(~_is_json(body), "not_json")
         .when(rows.isNull() | any_null_row, "not_array")
         .when(F.size(rows) == 0, "empty")
         .when(widest != ROW_WIDTH, "wrong_width")
@@ -131,7 +144,8 @@ def screen_files(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame
     return parsed.select(
         "file_name", "coin", "snapshot_date",
         F.col("reason").isNull().alias("accepted"), "reason",
-        F.coalesce(F.greatest(F.size("_rows"), F.lit(0)), F.lit(0)).cast("bigint").alias("candle_rows"),
+        F.when(_is_json(F.col("body")), F.coalesce(F.json_array_length("body"), F.lit(0))).otherwise(0)
+        .cast("bigint").alias("candle_rows"),
     )
 
 

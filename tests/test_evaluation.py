@@ -42,41 +42,16 @@ def test_equal_importances_fall_back_to_first_five(spark):
     assert [r.feature for r in sel] == ["f0", "f1", "f2", "f3", "f4"] and {r.rule for r in sel} == {"top_fallback"}
 
 
-# Importances of a committed earlier run, by feature name, in feature-list order.
-COMMITTED = [
-    ("return_pct", 0.036202327162027356),
-    ("ret_std_3d", 0.03967771530151367),
-    ("ma_5d", 0.03124050348997116),
-    ("ma_10d", 0.036885767430067065),
-    ("rsi_14d", 0.056710104644298556),
-    ("volatility_1d", 0.036727174371480945),
-    ("volatility_3d", 0.04162150025367737),
-    ("volatility_7d", 0.03419277593493462),
-    ("bb_width", 0.03792935088276863),
-    ("bb_pos", 0.042766880989074704),
-    ("mom_5d", 0.05492784306406975),
-    ("mom_10d", 0.04488529339432716),
-    ("macd", 0.04063933193683624),
-    ("macd_signal", 0.041487371921539305),
-    ("macd_diff", 0.038599738478660585),
-    ("realized_vol_5d", 0.041811107844114306),
-    ("realized_vol_10d", 0.07118002325296402),
-    ("realized_vol_30d", 0.09499280303716659),
-    ("ewm_vol_5d", 0.03588260263204575),
-    ("ewm_vol_10d", 0.03435054868459701),
-    ("ewm_vol_30d", 0.03153457790613175),
-    ("vol_of_vol_10d", 0.032009606063365934),
-    ("parkinson_vol", 0.043745027482509614),
-]
-
-
-def test_selection_and_shares_of_a_committed_run(spark):
-    ranked = E.rank_importances(E.mean_feature_importance(importances(spark, COMMITTED)))
+def test_selection_and_shares(spark):
+    # Invented: the importances 1 to 23 (of 276 in all) dealt out over 23 features.
+    values = [(f"f{k}", (7 * k % 23 + 1) / 276) for k in range(23)]
+    ranked = E.rank_importances(E.mean_feature_importance(importances(spark, values)))
     sel = [r.feature for r in E.select_features(ranked).orderBy("rank").collect()]
-    assert sel == ["realized_vol_30d", "realized_vol_10d", "rsi_14d", "mom_5d", "mom_10d", "parkinson_vol"]
+    # 13 to 23 are above the mean, 12.
+    assert sel == ["f13", "f3", "f16", "f6", "f19", "f9", "f22", "f12", "f2", "f15", "f5"]
     shares = E.importance_shares(ranked).orderBy("position").collect()
-    assert [r.label for r in shares][-2:] == ["bb_pos", "Other Features"]
-    assert [round(r.share_pct, 1) for r in shares] == [9.5, 7.1, 5.7, 5.5, 4.5, 4.4, 4.3, 59.1]
+    assert [r.label for r in shares][-2:] == ["f22", "Other Features"]
+    assert [round(r.share_pct, 1) for r in shares] == [8.3, 8.0, 7.6, 7.2, 6.9, 6.5, 6.2, 49.3]
 
 
 def test_ranking_ties_and_confidence(spark):

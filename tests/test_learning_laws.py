@@ -8,8 +8,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.operators import model as M
 from candlewick.plans import candle_jobs, training_jobs
 from candlewick.schema import MEDIAN_FILLED
+from candlewick.plans.training import TuningConfig
+from candlewick.schema import FEATURE_TABLE_SCHEMA
 
 
 def test_approx_medians_within_rank_error(spark, sf01):
@@ -38,21 +41,31 @@ def test_approx_deciles_follow_the_bucket_rule(spark, sf01):
 
 @pytest.fixture(scope="module")
 def run(spark, sf001):
-    return training_jobs.tuned(spark, sf001)
+    return training_jobs.trained(spark, sf001)
 
 
-def test_search_draws_by_rule_and_marks_one_best(spark, sf001, run):
-    trials = training_jobs.random_search(spark, sf001).orderBy("setting").collect()
-    n_rows = run[1].scaled.count()
-    assert len(trials) == max(5, min(20, n_rows // (2 * run[1].k)))
+def test_settings_are_distinct_and_follow_the_size_rule():
+    drawn = M.draw_settings([1.0, 3.0], M.search_size(120, 5))
+    assert len(set(drawn)) == 12 and M.search_size(10, 5) == 5 and M.search_size(10_000, 5) == 20
+
+
+def test_search_fits_what_it_reports_and_marks_one_best(spark, sf001, monkeypatch):
+    settings = (M.Params(n_estimators=2, max_depth=2, learning_rate=0.3), M.Params(n_estimators=4, max_depth=3, learning_rate=0.3))
+    fitted = []
+    fit = M.fit
+    monkeypatch.setattr(M, "fit", lambda rows, features, p: fitted.append((p, model := fit(rows, features, p))) or model)
+    trials = training_jobs.random_search(spark, sf001, TuningConfig(settings=settings)).orderBy("setting").collect()
+    assert {p for p, _ in fitted} == set(settings)
+    for p, model in fitted:
+        depth = max(tree.depth for tree in model.trees)
+        assert model.getNumTrees == p.n_estimators and depth <= p.max_depth
+    assert [(t.n_estimators, t.max_depth) for t in trials] == [(2, 2), (4, 3)]
     best = [t for t in trials if t.best]
-    assert len(best) == 1
-    top = max(t.mean_f1 for t in trials)
-    assert best[0].mean_f1 == top and all(t.mean_f1 < top for t in trials if t.setting < best[0].setting)
+    assert len(best) == 1 and best[0].mean_f1 == max(t.mean_f1 for t in trials)
 
 
 def test_out_of_fold_rows_are_the_fold_tests(spark, sf001, run):
-    preds = training_jobs.cross_val_predict(spark, sf001)
+    preds = training_jobs.cross_val_predict(spark, sf001, run)
     folds = training_jobs.time_series_folds(spark, sf001).filter(F.col("role") == "test")
     assert preds.select("fold", "coin", "date").exceptAll(folds.select("fold", "coin", "date")).count() == 0
     assert folds.select("fold", "coin", "date").exceptAll(preds.select("fold", "coin", "date")).count() == 0
@@ -61,27 +74,35 @@ def test_out_of_fold_rows_are_the_fold_tests(spark, sf001, run):
 
 
 def test_bundle_scaling_equals_standardize_and_reload_is_exact(spark, sf001, run):
-    record = {r.feature: r for r in training_jobs.fit_final_model(spark, sf001).collect()}
+    record = {r.feature: r for r in training_jobs.fit_final_model(spark, sf001, run).collect()}
     stats = {r.feature: (r.mean, r.std) for r in training_jobs.standardize(spark, sf001)
              .select("feature", "mean", "std").distinct().collect()}
     assert set(record) == set(stats)
     assert all(math.isclose(record[f].mean, stats[f][0], rel_tol=1e-12, abs_tol=1e-12) for f in stats)
     assert any(r.selected for r in record.values())
-    pairs = training_jobs.save_and_load_model(spark, sf001).collect()
+    pairs = training_jobs.save_and_load_model(spark, sf001, run).collect()
     assert pairs and all(p.prob_before == p.prob_after for p in pairs)
 
 
-def test_scores_and_report_cover_every_latest_coin(spark, sf001, run):
+def test_scores_and_report_cover_every_latest_coin(spark, sf001, run, scratch, monkeypatch):
+    M.save_bundle(run.bundle, f"{scratch}/model")
+    monkeypatch.setattr(M, "fit", None)  # a saved model is scored without training
     latest = {(r.coin, r.date) for r in candle_jobs.latest_per_asset(spark, sf001).select("coin", "date").collect()}
-    scores = training_jobs.score_latest(spark, sf001).collect()
+    scores = training_jobs.score_latest(spark, sf001, f"{scratch}/model").collect()
     assert {(s.coin, s.date) for s in scores} == latest
-    report = training_jobs.predict_and_report(spark, sf001, dt.date(2026, 7, 1)).first()
+    report = training_jobs.predict_and_report(spark, sf001, dt.date(2026, 7, 1), f"{scratch}/model").first()
     assert report.prediction_date == "2026-07-01"
     ranked = [p.volatility_probability for p in report.predictions]
     assert ranked == sorted(ranked, reverse=True) and report.most_volatile_coin == report.predictions[0].coin
     assert {p.coin for p in report.predictions} == {c for c, _ in latest}
 
 
+def test_no_feature_rows_give_no_scores_and_no_report(spark, monkeypatch):
+    monkeypatch.setattr(training_jobs, "feature_table", lambda spark, folder: spark.createDataFrame([], FEATURE_TABLE_SCHEMA))
+    assert training_jobs.score_latest(spark, "").count() == 0
+    assert training_jobs.predict_and_report(spark, "").count() == 0
+
+
 def test_classifier_ranks_better_than_chance_in_sample(spark, sf001):
     rows = training_jobs.train_classifier(spark, sf001).collect()
     pos = [r.probability for r in rows if r.target == 1]

@@ -58,14 +58,27 @@ def test_read_snapshot_folder_keeps_zero_byte_files(spark, scratch):
     import os
     folder = os.path.join(scratch, "raw")
     os.makedirs(folder)
-    with open(os.path.join(folder, "my_coin_2024-01-03.json"), "w") as fh:
+    with open(os.path.join(folder, "my coin+1_2024-01-03.json"), "w") as fh:
         fh.write("[[1704067200000, 100, 104, 95, 103]]")
     open(os.path.join(folder, "b_2024-01-03.json"), "w").close()
     with open(os.path.join(folder, "notes.txt"), "w") as fh:
         fh.write("ignored")
     files = S.read_snapshot_folder(spark, folder)
     got = {r.file_name: (r.body, r.size_bytes) for r in files.collect()}
-    assert got == {"my_coin_2024-01-03.json": ("[[1704067200000, 100, 104, 95, 103]]", 36),
+    assert got == {"my coin+1_2024-01-03.json": ("[[1704067200000, 100, 104, 95, 103]]", 36),
                    "b_2024-01-03.json": ("", 0)}
     reasons = {r.file_name: r.reason for r in S.screen_files(files).collect()}
-    assert reasons == {"my_coin_2024-01-03.json": None, "b_2024-01-03.json": "zero_bytes"}
+    assert reasons == {"my coin+1_2024-01-03.json": None, "b_2024-01-03.json": "zero_bytes"}
+
+
+def test_bodies_that_are_almost_right(spark):
+    # Made-up bodies: elements that are no arrays, text after the array, and strings that only look like numbers.
+    bodies = {
+        "a_2024-01-01.json": "[1,2,3]", "b_2024-01-01.json": "[[1,2,3,4,5],7]", "c_2024-01-01.json": "[[1,2,3,4,5]] xyz",
+        "d_2024-01-01.json": '[[1,"2d","0x1p3"," 3.5 ","-1e2"]]', "e_2024-01-01.json": "[[1,2,3,4,5]],[[1,2,3,4,5]]",
+    }
+    found = files(spark, bodies.items())
+    assert {r.coin: (r.reason, r.candle_rows) for r in S.screen_files(found).collect()} == {
+        "a": ("not_array", 3), "b": ("not_array", 2), "c": ("not_json", 0), "d": (None, 1), "e": ("not_json", 0)}
+    row = S.parse_candles(S.accepted_files(found)).first()
+    assert (row.open, row.high, row.low, row.close) == (None, None, 3.5, -100.0)
