@@ -14,7 +14,7 @@ from candlewick.llm.tables import in_slices
 from candlewick.llm.vocab import word_vocabulary
 
 #: Token ids that a task holds before it packs them (4 bytes each).
-BUFFER_TOKENS = 8_000_000
+BUFFER_TOKENS = 2_000_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 

@@ -42,16 +42,22 @@ def byte_characters() -> dict[int, str]:
 
 
 class Memo(dict):
-    """Results of `make` by key; emptied when full, so its memory is bounded."""
+    """Results of `make` by key, `entries` at most.
+
+    When half of them are new, the older half is dropped but for what is asked for again.
+    """
 
     def __init__(self, make: Callable[[Hashable], object], entries: int = MEMO_ENTRIES):
         super().__init__()
-        self.make, self.entries = make, entries
+        self.make, self.entries, self.older = make, entries, {}
 
     def __missing__(self, key):
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= 64:
-            if len(self) >= self.entries:
+            if 2 * len(self) >= self.entries:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -106,8 +112,9 @@ class WordVocabulary:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._characters = {byte: char for byte, char in byte_characters().items() if chr(byte) != char}
-        self._word = Memo(self._merge)
-        self._chunk = Memo(self._encode_chunk)
+        # Merging a word takes far longer than finding the words of a string.
+        self._word = Memo(self._merge, 3 * MEMO_ENTRIES // 2)
+        self._chunk = Memo(self._encode_chunk, MEMO_ENTRIES // 2)
 
     def _merge(self, word: str) -> bytes:
         spelled = word.encode().decode("latin-1").translate(self._characters)
