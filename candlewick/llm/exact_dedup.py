@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import in_slices, saved
+from candlewick.llm.vocab import release_vocabularies
 
 WHITE_SPACE = b" \t\n\v\f\r"
 #: Runs that one merge takes in.
@@ -38,6 +39,7 @@ def digest_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, n_chars, digest): SHA-256 of each text without ASCII white space; null counts as empty."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_vocabularies()
         for batch in in_slices(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             found = [hashlib.sha256(text.translate(None, WHITE_SPACE)).digest() for text in texts]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
 from candlewick.llm.tables import in_slices, saved
-from candlewick.llm.vocab import Memo
+from candlewick.llm.vocab import Memo, release_vocabularies
 
 COORDINATES = 64
 #: Sets compared all with all by one task.
@@ -63,6 +63,7 @@ def embed(docs: DataFrame, n: int) -> DataFrame:
     """(doc_id, same, hashes): `same` is equal for equal sets of n-grams; both are null for texts without words."""
 
     def embed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_vocabularies()
         for batch in in_slices(batches):
             same, hashes = [], []
             for text in batch["text"].to_pylist():

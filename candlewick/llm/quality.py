@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candlewick.llm.training_sample import held_out, sample_rows
-from candlewick.llm.vocab import Memo
+from candlewick.llm.vocab import Memo, release_vocabularies
 
 #: Buckets for words; labelled texts that the machine is fitted on, at most.
 BUCKETS, SAMPLE = 1 << 15, 6_000
@@ -160,6 +160,7 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
     names = kept.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_vocabularies()
         for batch in batches:
             scores = []
             for at in range(0, batch.num_rows, 256):

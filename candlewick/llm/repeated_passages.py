@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from candlewick.llm.tables import in_slices, saved
+from candlewick.llm.vocab import release_vocabularies
 
 WINDOW = 200
 #: Bytes of the strings that the first digit is made of.
@@ -99,6 +100,7 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     Stretches that already repeat within the batch are reported without a digit,
     and only one of each goes on to be compared with the rest of the corpus.
     """
+    release_vocabularies()
     for batch in in_slices(batches):
         text, ends = joined_texts(batch["text"])
         ids, starts = batch["doc_id"].to_numpy(zero_copy_only=False), np.concatenate([[0], ends])

@@ -25,7 +25,7 @@ SAFE_CUT = re.compile(r" (?=\S)")
 #: How a word-end vocabulary splits lower-cased text; white space is dropped.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Entries of a memo, some 200 bytes each. A Python worker keeps its memos from one operator to the next.
-MEMO_ENTRIES = 1 << 18
+MEMO_ENTRIES = 1 << 20
 
 
 def read_vocabulary(path: str) -> str:
@@ -113,7 +113,7 @@ class WordVocabulary:
         self.tokenizer.no_padding()
         self._characters = {byte: char for byte, char in byte_characters().items() if chr(byte) != char}
         # Merging a word takes far longer than finding the words of a string.
-        self._word = Memo(self._merge, 3 * MEMO_ENTRIES // 2)
+        self._word = Memo(self._merge)
         self._chunk = Memo(self._encode_chunk, MEMO_ENTRIES // 2)
 
     def _merge(self, word: str) -> bytes:
@@ -143,3 +143,9 @@ def word_vocabulary(source: str) -> WordVocabulary:
     """The vocabulary of a Python worker, kept between its tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordVocabulary(source)
+
+
+def release_vocabularies() -> None:
+    """Free the vocabularies and memos that earlier operators left in this Python worker."""
+    byte_vocabulary.cache_clear()
+    word_vocabulary.cache_clear()
