@@ -216,6 +216,15 @@ def ema_close(bars: DataFrame, spans: tuple[int, ...] = (12, 26)) -> DataFrame:
 RN = "_cw_rn"
 FIRST_CLOSE = "_cw_first_close"
 N_LOG_RETURNS = "_cw_n_log_returns"
+PREV_RETURN, PREV_RETURN_RN = "_cw_prev_return", "_cw_prev_return_rn"
+
+
+def _previous_return() -> list[Column]:
+    """The known log return before this row, and its row number."""
+    before = _w().rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("log_return").isNotNull(), F.col(RN))
+    return [F.last("log_return", ignorenulls=True).over(before).alias(PREV_RETURN),
+            F.last(known, ignorenulls=True).over(before).alias(PREV_RETURN_RN)]
 
 
 def _position_columns(df: DataFrame) -> DataFrame:
@@ -230,7 +239,7 @@ def _position_columns(df: DataFrame) -> DataFrame:
         first = F.col("close").isNotNull() & F.last("close", ignorenulls=True).over(before).isNull()
         out = out.withColumn(FIRST_CLOSE, first)
     if "log_return" in df.columns:
-        out = out.withColumn(N_LOG_RETURNS, F.count("log_return").over(_running()))
+        out = out.select("*", F.count("log_return").over(_running()).alias(N_LOG_RETURNS), *_previous_return())
     return out
 
 
@@ -277,23 +286,38 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     return out.drop("_cw_fast", "_cw_slow", RN, FIRST_CLOSE)
 
 
-def _ewm_terms(spans: tuple[int, ...], x: str = "log_return") -> dict[str, tuple[float, Column, float]]:
-    known = F.col(x).isNotNull()
+def _ewm_terms(spans: tuple[int, ...]) -> dict[str, tuple[float, Column, float]]:
+    """Weighted sums over all known log returns but the latest one.
+
+    Each return joins the sums when the next known one arrives, aged by the bars between.
+    """
+    x, gap = F.col(PREV_RETURN), F.col(RN) - F.col(PREV_RETURN_RN)
+    joins = F.col("log_return").isNotNull() & x.isNotNull()
     terms = {}
     for s in spans:
         _, _, lam = _decay(s)
-        terms[f"_cw_w_{s}"] = (lam, F.when(known, 1.0).otherwise(0.0), 1.0)
-        terms[f"_cw_a_{s}"] = (lam, F.coalesce(F.col(x), F.lit(0.0)), 1.0)
-        terms[f"_cw_b_{s}"] = (lam, F.coalesce(F.col(x) * F.col(x), F.lit(0.0)), 1.0)
-        terms[f"_cw_w2_{s}"] = (lam, F.when(known, 1.0).otherwise(0.0), 2.0)
+        weight = F.exp(gap * -lam)
+        for name, term, power in (("w", weight, 1.0), ("a", weight * x, 1.0), ("b", weight * x * x, 1.0),
+                                  ("w2", weight * weight, 2.0)):
+            terms[f"_cw_{name}_{s}"] = (lam, F.when(joins, term).otherwise(0.0), power)
     return terms
 
 
 def _ewm_columns(spans: tuple[int, ...], periods: float) -> list[Column]:
+    """The deviations, with the latest return x (weight e) kept apart from the sums over earlier ones.
+
+    With it multiplied out, ``W * B - A^2`` and ``W^2 - W2`` hold no difference of nearly equal
+    numbers when a long gap has left the earlier returns hardly any weight.
+    """
+    known = F.col("log_return").isNotNull()
+    x = F.coalesce("log_return", PREV_RETURN)
+    age = F.when(known, 0.0).otherwise(F.col(RN) - F.col(PREV_RETURN_RN))
     cols = []
     for s in spans:
+        _, _, lam = _decay(s)
+        e = F.exp(age * -lam)
         w, a, b, w2 = (F.col(f"_cw_{p}_{s}") for p in ("w", "a", "b", "w2"))
-        var = safe_div(w * b - a * a, w * w - w2)
+        var = safe_div(e * (b - 2.0 * x * a + x * x * w) + (w * b - a * a), 2.0 * e * w + (w * w - w2))
         value = F.sqrt(F.greatest(var, F.lit(0.0)) * periods)
         cols.append(F.when(F.col(N_LOG_RETURNS) >= 2, value).alias(f"ewm_vol_{s}d"))
     return cols
@@ -369,6 +393,7 @@ def add_indicators(bars: DataFrame, periods: float = ANNUAL_PERIODS) -> DataFram
         *[(rolling(F.stddev_samp, "log_return", n) * root).alias(f"realized_vol_{n}d") for n in (5, 10, 30)],
         prev_obs.alias("_cw_prev_obs"),
         F.count("log_return").over(run).alias(N_LOG_RETURNS),
+        *_previous_return(),
     )
     spans = {"_cw_fast": 12.0, "_cw_slow": 26.0}
     incs, us = {}, {}

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.evaluation import METRICS, classification_metrics, roc_auc
 from candlewick.operators.ranking import rank_within
 
 MODEL_TYPE = "spark-mllib-gbt"
 
 
-def current_scores(score_log: DataFrame, day: str = "run_date") -> DataFrame:
-    """Per day and coin, the probability of the latest scoring; repeated rows count once."""
-    return score_log.groupBy(day, "coin").agg(F.max_by("probability", "scored_at").alias("probability"))
+def current_scores(score_log: DataFrame, day: str = "run_date", values: tuple[str, ...] = ("probability",)) -> DataFrame:
+    """Per day and coin, the values of the latest scoring; repeated rows count once."""
+    return score_log.groupBy(day, "coin").agg(*[F.max_by(v, "scored_at").alias(v) for v in values])
 
 
 def rounded_probability(p: str | Column = "probability", digits: int = 6) -> Column:
@@ -81,6 +82,25 @@ def prediction_report(scores: DataFrame, day: str = "run_date", model_type: str
     )
 
 
+def prediction_outcomes(scored: DataFrame, day: str = "run_date") -> DataFrame:
+    """Live metrics per scoring day from scores with their ``outcome`` (1, 0, or NULL while unknown).
+
+    Metrics cover the known outcomes; ``hit`` tells whether the day's top coin turned volatile.
+    """
+    known = scored.where("outcome IS NOT NULL").select(
+        day, "probability", F.col("outcome").alias("target"), (F.col("probability") > 0.5).cast("int").alias("prediction"))
+    counts = scored.groupBy(day).agg(
+        F.count(F.lit(1)).alias("coins"), F.count("outcome").alias("known"), F.count_if(F.col("outcome") == 1).alias("volatile"))
+    top = most_volatile_asset(scored, day).select(day, "coin").join(scored.select(day, "coin", "outcome"), [day, "coin"])
+    top = top.select(day, F.col("coin").alias("most_volatile_coin"), (F.col("outcome") == 1).alias("hit"))
+    return (
+        counts.join(classification_metrics(known, [day]).drop("rows"), day, "left")
+        .join(roc_auc(known, [day]).select(day, "roc_auc"), day, "left")
+        .join(top, day)
+        .select(day, "coins", "known", "volatile", *METRICS, "roc_auc", "most_volatile_coin", "hit")
+    )
+
+
 def latest_report(reports: DataFrame, today: str) -> DataFrame:
     """The report of ``today`` (yyyy-MM-dd) if stored, else the newest one; a distributed top-1."""
     is_today = (F.col("prediction_date") == F.lit(today)).cast("int")

@@ -225,6 +225,28 @@ def feature_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_features(spark, path, for_training=True)
 
 
+#: Every text is quoted, quotes are doubled and line breaks kept, as other CSV tools expect.
+CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def export_features(table: DataFrame, path: str) -> str:
+    """Store the feature table as CSV at ``path``; the export stored before is no longer read."""
+    # A file with line breaks inside texts is read by one task, so files are kept short.
+    return store.write_table(table.select(*FEATURE_TABLE_SCHEMA.fieldNames()), path, "csv", maxRecordsPerFile=1_000_000, **CSV)
+
+
+def read_exported_features(spark: SparkSession, path: str) -> DataFrame:
+    """The newest CSV export; empty fields are NULL and quoted empty ones are empty texts."""
+    return store.read_table(spark, path, FEATURE_TABLE_SCHEMA, "csv", multiLine=True, nullValue="\0", mode="FAILFAST", **CSV)
+
+
+def export_features_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Export the feature table as CSV for tools outside Spark, and read it back."""
+    path = path or work_path(spark, "feature-export")
+    export_features(candle_feature_table(spark, folder), path)
+    return read_exported_features(spark, path)
+
+
 def latest_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.latest_per_key(candle_feature_table(spark, folder))
 

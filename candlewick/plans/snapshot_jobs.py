@@ -68,6 +68,44 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return landed.select("snapshot_date", "coin", "file_name", "body", "size_bytes", "landed_at")
 
 
+ARCHIVE_SCHEMA = "coin string, timestamp_ms bigint, open double, high double, low double, close double, snapshot_date date, seq bigint, period bigint"
+#: Candle times of one archive partition: 30 days.
+PERIOD_MS = 30 * 86_400_000
+
+
+def add_to_archive(files: DataFrame, path: str) -> None:
+    """Merge downloads into the candle history at ``path`` and store the rejected files with their reasons.
+
+    Per coin and candle time the newest download wins, whatever the order in
+    which downloads are added.  Only the periods that they touch are rewritten.
+    """
+    spark = files.sparkSession
+    store.write_table(S.screen_files(files).filter(~F.col("accepted")), f"{path}/rejected")
+    found = S.parse_candles(S.accepted_files(files)).where("timestamp_ms IS NOT NULL")
+    found = found.withColumn("period", F.floor(F.col("timestamp_ms") / PERIOD_MS))
+    stored = read_archive(spark, path).join(found.select("period").distinct(), "period", "left_semi")
+    # Date and position as one number keep the aggregation free of sorts.
+    delivery = F.unix_date("snapshot_date").cast("bigint") * (1 << 40) + F.col("seq")
+    prices = ["open", "high", "low", "close"]
+    merged = stored.unionByName(found).groupBy("period", "coin", "timestamp_ms").agg(
+        *[F.max_by(c, delivery).alias(c) for c in [*prices, "snapshot_date", "seq"]])
+    store.write_partitions(merged, f"{path}/candles", ["period"])
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    schema = T.StructType.fromDDL(ARCHIVE_SCHEMA)
+    return store.read_partitions(spark, f"{path}/candles", schema, ["period"])
+
+
+def snapshot_archive(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The lasting candle history: all earlier downloads, then those of the newest fetch date added to it."""
+    files, path = tables.snapshot_files(spark, folder), path or work_path(spark, "snapshot-archive")
+    newest = latest_snapshot_files(spark, folder).select("file_name")
+    add_to_archive(files.join(newest, "file_name", "left_anti"), path)
+    add_to_archive(files.join(newest, "file_name", "left_semi"), path)
+    return read_archive(spark, path).drop("seq", "period")
+
+
 @dataclass
 class SnapshotBatch:
     """Everything the daily snapshot batch derives from one set of files."""

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlewick.operators import evaluation as E
 from candlewick.operators import model as M
@@ -164,6 +165,14 @@ def write_training_reports(spark: SparkSession, run: TuningRun, path: str) -> No
                       f"{path}/importances", fmt="json")
 
 
+def read_setting(spark: SparkSession, path: str) -> M.Params:
+    """The best setting stored at ``path`` by a search."""
+    from candlewick.sources import store
+    schema = StructType.fromDDL("n_estimators int, max_depth int, learning_rate double, min_child_weight int, gamma double, "
+                                "subsample double, colsample_bytree double, scale_pos_weight double")
+    return M.Params(**store.read_table(spark, path, schema, fmt="json").first().asDict())
+
+
 # ----------------------------------------------------------------------------- scoring
 
 

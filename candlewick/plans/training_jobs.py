@@ -156,6 +156,23 @@ def tune_and_train(spark: SparkSession, folder: str, path: str | None = None, co
     return T.run_summary(spark, run)
 
 
+def retrain_from_stored_setting(spark: SparkSession, folder: str, setting_path: str | None = None,
+                                model_path: str | None = None) -> DataFrame:
+    """Evaluate, select features and refit with a stored setting, without a search.
+
+    The setting comes from ``setting_path``, where a search stored its best one,
+    or is the default one.  The model is saved at ``model_path``, from which
+    ``score_latest`` can score; its fold metrics and importances are stored
+    beside it.  Returns each fold's importances and whether the model uses the feature.
+    """
+    setting = T.read_setting(spark, setting_path) if setting_path else M.Params()
+    run = trained(spark, folder, T.TuningConfig(settings=(setting,)))
+    model_path = model_path or work_path(spark, "retrained-model")
+    M.save_bundle(run.bundle, model_path)
+    T.write_training_reports(spark, run, f"{model_path}-reports")
+    return run.importances.withColumn("selected", F.col("feature").isin(run.selected))
+
+
 def daily_volatility_run(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     """Land snapshots, build features, tune and train, score the latest day and store the report.
 

@@ -56,21 +56,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(_committed(spark, f"{path}/version={v}") for v in _numbered(spark, path, _VERSION))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as the next version of the table at ``path``; returns the version folder."""
     spark = df.sparkSession
     versions = _numbered(spark, path, _VERSION)
     folder = f"{path.rstrip('/')}/version={(versions[-1] + 1) if versions else 0}"
-    df.write.mode("errorifexists").format(fmt).save(folder)
+    df.write.mode("errorifexists").format(fmt).options(**options).save(folder)
     return folder
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options) -> DataFrame:
     """The newest committed version of the table; a missing table is an error."""
     for v in reversed(_numbered(spark, path, _VERSION)):
         folder = f"{path.rstrip('/')}/version={v}"
         if _committed(spark, folder):
-            return spark.read.schema(schema).format(fmt).load(folder)
+            return spark.read.schema(schema).format(fmt).options(**options).load(folder)
     raise FileNotFoundError(f"no committed table at {path}")
 
 
