@@ -10,6 +10,8 @@ import pytest
 
 from candlewick.operators import model as M
 from candlewick.operators import training as TR
+from candlewick.plans import training_jobs
+from candlewick.sources import store
 
 D0 = dt.date(2024, 1, 1)
 
@@ -101,3 +103,18 @@ def test_readiness_stops_training():
     with pytest.raises(TR.NotReadyForTraining):
         TR.require_ready(checks)
     assert dict((c, ok) for c, _, ok in TR.readiness_checks(10, True, ["a"], ["a"], 10, ["a"]))["enough_rows"] is False
+
+
+def test_retraining_uses_the_stored_setting(spark, sf001, scratch):
+    setting = M.Params(n_estimators=3, max_depth=2)
+    names = list(vars(setting))
+    stored = spark.createDataFrame([tuple(vars(setting).values())], names)
+    store.write_table(stored, f"{scratch}/best", fmt="json")
+    rows = training_jobs.retrain_from_stored_setting(spark, sf001, f"{scratch}/best", f"{scratch}/model").collect()
+    for fold in {r.fold for r in rows}:
+        total = sum(r.importance for r in rows if r.fold == fold)
+        assert total == pytest.approx(1) or total == 0
+    bundle = M.load_bundle(spark, f"{scratch}/model")
+    assert bundle.params == setting
+    assert set(bundle.selected) == {r.feature for r in rows if r.selected}
+    assert training_jobs.score_latest(spark, sf001, f"{scratch}/model").count() > 0
