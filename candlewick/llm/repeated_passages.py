@@ -12,11 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from candlewick.llm.tables import in_slices, saved
 from candlewick.llm.vocab import release_vocabularies
@@ -186,7 +184,7 @@ def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([rows["digit"].take(taken), pa.array(window.view(np.int64)), rows["doc_id"].take(taken), pa.array(start << 8, pa.int64())], ["digit", "window", "doc_id", "place"])
 
 
-def remove_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def remove_places(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     """Each text without the bytes that its repeated windows cover."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
     for batch in in_slices(batches):
@@ -204,7 +202,8 @@ def remove_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             covered = np.cumsum(change[:-1]) > 0
             edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8))).reshape(-1, 2)
             spans.append([{"start": int(a), "length": int(b - a)} for a, b in edges])
-            kept.append(np.frombuffer(text, np.uint8)[~covered].tobytes())
+            rest = np.frombuffer(text, np.uint8)[~covered].tobytes()
+            kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters else rest)
         yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
 
@@ -233,7 +232,7 @@ def repeated_places(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
     return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
 
 
-def remove_repeats(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+def remove_repeats(docs: DataFrame, group_rows: int = GROUP_ROWS, whole_characters: bool = False) -> DataFrame:
     """Texts without the bytes of any 200-byte string that starts at two or more places.
 
     Returns (doc_id, n_bytes, spans, kept): the removed runs as (start, length)
@@ -241,7 +240,8 @@ def remove_repeats(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     may overlap, and are judged on the input. Null and empty texts, and those
     under 200 bytes, stay as they are, as does a document with a null id. Rows
     that share an id are taken as one document seen twice. Other columns are
-    ignored.
+    ignored. With `whole_characters`, `kept` also leaves out characters of which
+    only a part would remain, so it can be read as text.
 
     `group_rows` only chooses between two exact ways to compare windows: within
     a task for small groups, and by grouping a row per window for larger ones.
@@ -249,11 +249,5 @@ def remove_repeats(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     places = repeated_places(texts, group_rows).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     return texts.join(places, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
-        remove_places, "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
+        lambda batches: remove_places(batches, whole_characters), "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
     )
-
-
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Bytes as text, without characters of which only a part is left."""
-    return kept.map(lambda part: None if part is None else part.decode("utf-8", "ignore"))

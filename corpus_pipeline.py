@@ -14,7 +14,7 @@ from candlewick.llm.exact_dedup import exact_duplicates
 from candlewick.llm.ngram_join import near_duplicates
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.quality import score_quality, train_quality
-from candlewick.llm.repeated_passages import remove_repeats, whole_characters
+from candlewick.llm.repeated_passages import remove_repeats
 from candlewick.llm.tables import saved
 
 
@@ -41,7 +41,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; a character cut in half goes with them."""
-    left = remove_repeats(docs).where(F.size("spans") > 0).select("doc_id", whole_characters("kept").alias("rest"))
+    left = remove_repeats(docs, whole_characters=True).where(F.size("spans") > 0).select("doc_id", F.col("kept").cast("string").alias("rest"))
     changed = docs.join(left, "doc_id", "left").withColumn("text", F.coalesce("rest", "text"))
     return changed.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long")).select(*docs.columns)
 
