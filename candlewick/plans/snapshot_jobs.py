@@ -64,7 +64,7 @@ def land_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    landed = store.read_partitions(spark, path, LANDED_SCHEMA, ["snapshot_date", "coin"], replace_depth=1)
+    landed = store.read_partitions(spark, path, LANDED_SCHEMA, ["snapshot_date", "coin"])
     return landed.select("snapshot_date", "coin", "file_name", "body", "size_bytes", "landed_at")
 
 

@@ -1,4 +1,4 @@
-"""Incremental jobs over the candle feed of a data folder: each takes ``(spark, folder)``.
+"""Incremental and streaming jobs over the candle feed of a data folder: each takes ``(spark, folder)``.
 
 The feed table is applied in ascending delivery-batch order, committed in
 groups of batches, into state kept under the shared checkpoint folder.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.session import work_path
 from candlewick.sources import tables
-from candlewick.streaming import incremental, ingest
+from candlewick.streaming import incremental, ingest, stream
 
 
 def restartable_candle_ingest(spark: SparkSession, folder: str, batches_per_commit: int = 1000) -> DataFrame:
@@ -25,3 +25,17 @@ def incremental_indicators(spark: SparkSession, folder: str, batches_per_commit:
     root = work_path(spark, "incremental-indicators")
     incremental.incremental_indicators(tables.candles(spark, folder), root, batches_per_commit)
     return incremental.read_indicators(spark, root)
+
+
+def streaming_candle_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-candle table, kept by upsert from the feed read as a stream."""
+    root = work_path(spark, "stream-upsert")
+    stream.upsert_stream(tables.candle_stream(spark, folder), f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return ingest.current_table(spark, f"{root}/table")
+
+
+def streaming_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars from the feed read as a stream, without candles that arrive over 48 hours late."""
+    root = work_path(spark, "stream-bars")
+    stream.daily_bars_stream(tables.candle_stream(spark, folder), f"{root}/state", f"{root}/checkpoint").awaitTermination()
+    return stream.read_bars(spark, f"{root}/state")

@@ -170,4 +170,4 @@ def parse_candles(accepted: DataFrame) -> DataFrame:
 def land_snapshots(files: DataFrame, path: str) -> str:
     """Land raw files laid out by fetch date and coin; a rerun replaces only its own dates."""
     named = named_files(files).select("file_name", "body", "size_bytes", "landed_at", "snapshot_date", "coin")
-    return store.write_partitions(named.repartition("snapshot_date", "coin"), path, ["snapshot_date", "coin"])
+    return store.write_partitions(named.repartition("snapshot_date", "coin"), path, ["snapshot_date", "coin"], replace_depth=1)

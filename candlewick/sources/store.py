@@ -4,18 +4,21 @@ A write never removes files.  Each write lands in a new numbered folder,
 ``version=N`` for a whole table or ``commit=N`` for partition-wise writes, and
 Spark's ``_SUCCESS`` marker, written only when the job succeeds, commits it.
 Readers take the newest committed version of the table, or of every
-partition, so a failed or repeated write leaves readers on a complete state:
+partition, so a failed or repeated write leaves readers on a complete state.
+A partition-wise commit also holds a list of all live partitions and the
+commit that each one comes from, so a reader opens one list, however many
+commits there are:
 
 * ``write_table`` / ``read_table``: a whole table; a new write replaces it.
 * ``write_partitions`` / ``read_partitions``: a table laid out by partition
   columns where a write replaces only the partitions it contains.
 
-Listing is metadata-only work on the driver, proportional to the number of
-versions and partitions, never to the rows.
+A partitioned table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -24,6 +27,7 @@ from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^version=(\d+)$")
 _COMMIT = re.compile(r"^commit=(\d+)$")
+LIVE = "_live.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,15 +78,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     raise FileNotFoundError(f"no committed table at {path}")
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> str:
-    """Write ``df`` laid out by ``partition_by`` as a new commit; it replaces only its partitions."""
-    spark = df.sparkSession
-    commits = _numbered(spark, path, _COMMIT)
-    folder = f"{path.rstrip('/')}/commit={(commits[-1] + 1) if commits else 0}"
-    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(folder)
-    return folder
-
-
 def _partition_dirs(spark: SparkSession, folder: str, depth: int) -> list[str]:
     dirs = [""]
     for _ in range(depth):
@@ -91,35 +86,59 @@ def _partition_dirs(spark: SparkSession, folder: str, depth: int) -> list[str]:
     return dirs
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
-                    fmt: str = "parquet", replace_depth: int | None = None) -> DataFrame:
-    """The newest committed copy of every partition, as one DataFrame.
+def _live_partitions(spark: SparkSession, path: str) -> dict[str, int]:
+    """The commit that holds each live partition, from the list in the newest complete commit."""
+    for commit in reversed(_numbered(spark, path, _COMMIT)):
+        listing = f"{path.rstrip('/')}/commit={commit}/{LIVE}"
+        if _exists(spark, listing):
+            fs, p, jvm = _fs(spark, listing)
+            stream = fs.open(p)
+            try:
+                return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+    return {}
+
+
+def _write_listing(spark: SparkSession, folder: str, live: dict[str, int]) -> None:
+    """Complete a commit: its list appears under its final name only when it is whole."""
+    fs, part, jvm = _fs(spark, f"{folder}/{LIVE}.part")
+    stream = fs.create(part)
+    stream.write(bytearray(json.dumps(live).encode()))
+    stream.close()
+    if not fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{folder}/{LIVE}")):
+        raise OSError(f"cannot complete the commit at {folder}")
+
 
-    ``schema`` lists the data columns followed by the partition columns.  A
-    commit replaces everything under the first ``replace_depth`` partition
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet",
+                     replace_depth: int | None = None) -> str:
+    """Write ``df`` laid out by ``partition_by`` as a new commit; it replaces only its partitions.
+
+    A commit replaces everything under the first ``replace_depth`` partition
     columns it writes (default: all of them), so with ``replace_depth=1`` a new
     commit for a date hides every older row of that date.
     """
+    spark = df.sparkSession
+    commits = _numbered(spark, path, _COMMIT)
+    number = commits[-1] + 1 if commits else 0
+    folder = f"{path.rstrip('/')}/commit={number}"
+    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(folder)
     depth = len(partition_by) if replace_depth is None else replace_depth
-    latest: dict[str, str] = {}
-    for c in _numbered(spark, path, _COMMIT):
-        folder = f"{path.rstrip('/')}/commit={c}"
-        if not _committed(spark, folder):
-            continue
-        for part in _partition_dirs(spark, folder, depth):
-            latest[part] = f"{folder}/{part}"
-    if not latest:
+    written = _partition_dirs(spark, folder, depth)
+    _write_listing(spark, folder, _live_partitions(spark, path) | dict.fromkeys(written, number))
+    return folder
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
+                    fmt: str = "parquet") -> DataFrame:
+    """The newest committed copy of every partition, as one scan.
+
+    ``schema`` lists the data columns followed by the partition columns.
+    """
+    root = path.rstrip("/")
+    live = _live_partitions(spark, path)
+    if not live:
         return spark.createDataFrame([], schema)
-    data_schema = StructType([f for f in schema.fields if f.name not in partition_by])
-    frames = []
-    by_commit: dict[str, list[str]] = {}
-    for part, full in sorted(latest.items()):
-        by_commit.setdefault(full[: -len(part) - 1], []).append(full)
-    for base, paths in by_commit.items():
-        reader = spark.read.format(fmt).option("basePath", base)
-        full_schema = StructType(data_schema.fields + [schema[p] for p in partition_by])
-        frames.append(reader.schema(full_schema).load(paths))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(*[f.name for f in schema.fields])
+    fields = [f for f in schema.fields if f.name not in partition_by] + [schema[p] for p in partition_by]
+    reader = spark.read.format(fmt).option("basePath", root).schema(StructType(fields))
+    return reader.load([f"{root}/commit={commit}/{part}" for part, commit in sorted(live.items())]).select(*schema.names)

@@ -1,17 +1,15 @@
-"""A keyed current-candle table maintained by upsert, partition by partition.
+"""A keyed current-candle table maintained by upsert, day by day.
 
-The table is laid out by a partition column derived from the key: the
-candle's UTC day (late and revised candles touch few days) or a hash bucket
-of the coin (for per-coin recomputation).  A merge reads only the partitions
-its rows touch, reduces old and new rows to the latest delivery per
-``(coin, timestamp_ms)`` and commits those partitions as a new version; the
-rest of the table is not rewritten.
+The table is laid out by the candle's UTC day, as late and revised candles
+touch few days.  A merge reads only the days its rows touch, reduces old and
+new rows to the latest delivery per ``(coin, timestamp_ms)`` and commits those
+days as a new version; the rest of the table is not rewritten.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,45 +18,31 @@ from candlewick.operators.candles import latest_delivery
 from candlewick.schema import CANDLE_COLUMNS, CANDLE_SCHEMA
 from candlewick.sources import store
 
-BUCKETS = 32
+DAY = "candle_day"
+TABLE_SCHEMA = T.StructType(CANDLE_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
 
 
-def partition_value(kind: str) -> tuple[Column, T.DataType]:
-    if kind == "candle_day":
-        return ms_to_date("timestamp_ms"), T.DateType()
-    if kind == "coin_bucket":
-        return F.pmod(F.xxhash64("coin"), F.lit(BUCKETS)).cast("int"), T.IntegerType()
-    raise ValueError(f"unknown partitioning {kind}")
-
-
-def table_schema(kind: str) -> T.StructType:
-    return T.StructType(CANDLE_SCHEMA.fields + [T.StructField(kind, partition_value(kind)[1])])
-
-
-def read_current(spark: SparkSession, path: str, kind: str = "candle_day",
-                 parts: list | None = None) -> DataFrame:
-    """Current candles (with the partition column); ``parts`` limits the partitions read."""
-    df = store.read_partitions(spark, path, table_schema(kind), [kind])
-    if parts is not None:
-        df = df.filter(F.col(kind).isin(parts)) if parts else df.limit(0)
+def read_current(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
+    """Current candles with their day; ``days`` limits the days read."""
+    df = store.read_partitions(spark, path, TABLE_SCHEMA, [DAY])
+    if days is not None:
+        df = df.filter(F.col(DAY).isin(days)) if days else df.limit(0)
     return df
 
 
-def merge_into_current(batch: DataFrame, path: str, kind: str = "candle_day") -> list:
-    """Upsert ``batch`` into the table at ``path``; returns the partition values it touched.
+def merge_into_current(batch: DataFrame, path: str) -> list:
+    """Upsert ``batch`` into the table at ``path``; returns the days it touched.
 
     Newer deliveries (greater ``(ingested_at, batch_id)``) replace older ones,
     an older late delivery never overwrites a newer one, and repeats collapse.
     """
     spark = batch.sparkSession
-    value, _ = partition_value(kind)
-    rows = batch.select(*CANDLE_COLUMNS).withColumn(kind, value).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = [r[0] for r in rows.select(kind).distinct().collect()]
-    if not parts:
-        rows.unpersist()
-        return []
-    old = read_current(spark, path, kind, parts)
-    merged = latest_delivery(old.unionByName(rows), ["coin", "timestamp_ms"]).select(*CANDLE_COLUMNS, kind)
-    store.write_partitions(merged.repartition(kind), path, [kind])
+    rows = batch.select(*CANDLE_COLUMNS).withColumn(DAY, ms_to_date("timestamp_ms")).persist(StorageLevel.MEMORY_AND_DISK)
+    days = [r[0] for r in rows.select(DAY).distinct().collect()]
+    if days:
+        old = read_current(spark, path, days)
+        merged = latest_delivery(old.unionByName(rows), ["coin", "timestamp_ms"]).select(*CANDLE_COLUMNS, DAY)
+        # Rebalancing keeps a day's rows together but splits a day that is too large for one task.
+        store.write_partitions(merged.hint("rebalance", DAY), path, [DAY])
     rows.unpersist()
-    return parts
+    return days

@@ -1,10 +1,11 @@
 """Incrementally maintained raw indicators, equal to a full recomputation after every commit.
 
 An indicator of a bar depends only on its coin's bars up to that bar, but a
-late or revised candle changes its bar and every later indicator of the coin,
-and the exponential averages depend on the whole history.  So the state keeps
-current candles bucketed by coin; each commit merges its batches into the
-buckets it touches and recomputes the indicators of those buckets only.
+late or revised candle changes its bar and every later indicator of the coin.
+So the state keeps current candles and bars by day, and indicators by bucket of
+coins.  A commit merges its candles into the days it touches, makes the bars of
+those days anew, and then the indicators of the buckets whose coins it holds;
+these read daily bars, never candles.
 """
 
 from __future__ import annotations
@@ -18,22 +19,33 @@ from candlewick.operators.bars import resample_daily
 from candlewick.plans.features import raw_indicator_table
 from candlewick.schema import INDICATOR_SCHEMA, PRICES
 from candlewick.sources import store
-from candlewick.streaming.current import merge_into_current, partition_value, read_current
+from candlewick.streaming.current import merge_into_current, read_current
 from candlewick.streaming.ingest import apply_feed
 
+BUCKETS = 32
 KIND = "coin_bucket"
 OUT_SCHEMA = T.StructType(INDICATOR_SCHEMA.fields + [T.StructField(KIND, T.IntegerType())])
+BAR_SCHEMA = T.StructType([
+    T.StructField("coin", T.StringType()), *[T.StructField(p, T.DoubleType()) for p in PRICES], T.StructField("date", T.DateType()),
+])
 
 
-def recompute_buckets(spark: SparkSession, state: str, buckets: list[int]) -> None:
-    """Indicators of every coin in ``buckets`` from the current candles, committed together."""
-    current = read_current(spark, f"{state}/candles", KIND, buckets)
-    usable = current.filter(F.col("timestamp_ms") >= MIN_MS_TIMESTAMP).select(
-        "coin", "timestamp_ms", "seq", KIND, *[null_if_nan(p).alias(p) for p in PRICES]
-    )
-    bars = resample_daily(usable.drop(KIND))
-    out = raw_indicator_table(bars).withColumn(KIND, partition_value(KIND)[0])
-    store.write_partitions(out.repartition(KIND), f"{state}/indicators", [KIND])
+def with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(KIND, F.pmod(F.xxhash64("coin"), F.lit(BUCKETS)).cast("int"))
+
+
+def renew_bars(spark: SparkSession, state: str, days: list) -> None:
+    """Daily bars of ``days`` from the current candles, committed together."""
+    usable = read_current(spark, f"{state}/candles", days).filter(F.col("timestamp_ms") >= MIN_MS_TIMESTAMP)
+    bars = resample_daily(usable.select("coin", "timestamp_ms", "seq", *[null_if_nan(p).alias(p) for p in PRICES]))
+    store.write_partitions(bars.select(*BAR_SCHEMA.names).repartition("date"), f"{state}/bars", ["date"])
+
+
+def renew_indicators(spark: SparkSession, state: str, buckets: list[int]) -> None:
+    """Indicators of every coin in ``buckets`` from the daily bars, committed together."""
+    bars = with_bucket(store.read_partitions(spark, f"{state}/bars", BAR_SCHEMA, ["date"])).filter(F.col(KIND).isin(buckets))
+    out = with_bucket(raw_indicator_table(bars.drop(KIND)))
+    store.write_partitions(out.hint("rebalance", KIND), f"{state}/indicators", [KIND])
 
 
 def incremental_indicators(feed: DataFrame, state: str, batches_per_commit: int = 1000,
@@ -42,8 +54,8 @@ def incremental_indicators(feed: DataFrame, state: str, batches_per_commit: int
     spark = feed.sparkSession
 
     def apply(rows: DataFrame) -> None:
-        buckets = merge_into_current(rows, f"{state}/candles", KIND)
-        recompute_buckets(spark, state, buckets)
+        renew_bars(spark, state, merge_into_current(rows, f"{state}/candles"))
+        renew_indicators(spark, state, [r[0] for r in with_bucket(rows).select(KIND).distinct().collect()])
 
     return apply_feed(feed, f"{state}/log", apply, batches_per_commit, stop_after)
 

@@ -1,9 +1,9 @@
 """Restartable batch-by-batch ingest of the candle feed.
 
 Delivery batches are applied in ascending ``batch_id`` order.  Consecutive
-batches are grouped into commits; after a commit's data is written, its batch
-ids are recorded in a commit log.  On restart the job resumes after the
-greatest recorded batch.  A stop between the data write and the log write
+batches are grouped into commits; after a commit's data is written, its last
+batch id replaces the one row of the commit log.  On restart the job resumes
+after that batch.  A stop between the data write and the log write
 makes the restart apply those batches again, which changes nothing because
 the merge is idempotent.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from candlewick.sources import store
 from candlewick.streaming.current import merge_into_current, read_current
 
-LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("commit_first", T.LongType())])
+LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
 class Stopped(RuntimeError):
@@ -27,17 +27,20 @@ class Stopped(RuntimeError):
 
 
 def committed_through(spark: SparkSession, log_path: str) -> int | None:
-    """Greatest batch id recorded in the commit log, None before the first commit."""
-    log = store.read_partitions(spark, log_path, LOG_SCHEMA, ["commit_first"])
-    return log.agg(F.max("batch_id")).first()[0]
+    """Greatest batch id applied so far, None before the first commit."""
+    if not store.table_exists(spark, log_path):
+        return None
+    return store.read_table(spark, log_path, LOG_SCHEMA).first()["batch_id"]
 
 
-def pending_batches(feed: DataFrame, after: int | None) -> list[int]:
-    """Batch ids still to apply, ascending (one id per delivery batch, not per row)."""
-    ids = feed.select("batch_id").distinct()
-    if after is not None:
-        ids = ids.filter(F.col("batch_id") > after)
-    return [r[0] for r in ids.orderBy("batch_id").collect()]
+def pending(feed: DataFrame, after: int | None) -> DataFrame:
+    return feed if after is None else feed.filter(F.col("batch_id") > after)
+
+
+def last_of_group(feed: DataFrame, after: int | None, size: int) -> int | None:
+    """Last batch id of the next `size` pending batches, None when all are applied."""
+    ids = pending(feed, after).select("batch_id").distinct().orderBy("batch_id").limit(size)
+    return ids.agg(F.max("batch_id")).first()[0]
 
 
 def apply_feed(feed: DataFrame, log_path: str, apply: Callable[[DataFrame], None],
@@ -48,14 +51,12 @@ def apply_feed(feed: DataFrame, log_path: str, apply: Callable[[DataFrame], None
     Returns the number of commits made.
     """
     spark = feed.sparkSession
-    pending = pending_batches(feed, committed_through(spark, log_path))
+    done = committed_through(spark, log_path)
     commits = 0
-    for i in range(0, len(pending), batches_per_commit):
-        group = pending[i:i + batches_per_commit]
-        rows = feed.filter(F.col("batch_id").between(group[0], group[-1]))
-        apply(rows)
-        log = spark.createDataFrame([(b, group[0]) for b in group], LOG_SCHEMA)
-        store.write_partitions(log.coalesce(1), log_path, ["commit_first"])
+    while (last := last_of_group(feed, done, batches_per_commit)) is not None:
+        apply(pending(feed, done).filter(F.col("batch_id") <= last))
+        store.write_table(spark.createDataFrame([(last,)], LOG_SCHEMA).coalesce(1), log_path)
+        done = last
         commits += 1
         if stop_after is not None and commits >= stop_after:
             raise Stopped(f"stopped after {commits} commits")

@@ -8,9 +8,8 @@ repeats work.
 
 Late data: a row is too late when its candle time is more than 48 hours
 below the greatest candle time among rows that arrived strictly earlier.
-The greatest time seen before a micro-batch is kept in a state table; within
-the micro-batch, rows are grouped by arrival minute so the running maximum is
-exact without ordering the whole micro-batch in one task.
+The greatest time seen before a micro-batch is kept as one row of state; within
+the micro-batch, the running maximum is taken over one row per arrival time.
 """
 
 from __future__ import annotations
@@ -38,7 +37,8 @@ BARS_SCHEMA = T.StructType([
     T.StructField("candles", T.LongType()),
     T.StructField("date", T.DateType()),
 ])
-MAX_SCHEMA = T.StructType([T.StructField("max_event_ms", T.LongType()), T.StructField("epoch", T.LongType())])
+MARK_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("before_ms", T.LongType()),
+                            T.StructField("after_ms", T.LongType())])
 DROPPED_SCHEMA = T.StructType([T.StructField("too_late", T.LongType()), T.StructField("seconds_based", T.LongType()),
                                T.StructField("epoch", T.LongType())])
 
@@ -55,31 +55,33 @@ def upsert_stream(stream: DataFrame, table_path: str, checkpoint: str, trigger:
 def _previous_max(spark: SparkSession, state: str, epoch_id: int) -> int | None:
     """Greatest candle time of all micro-batches before ``epoch_id``.
 
-    Kept per epoch, so a replayed micro-batch sees the same maximum as its first attempt.
+    The state also holds the value from before its own micro-batch, so a replayed
+    one sees the same maximum as its first attempt.
     """
-    seen = store.read_partitions(spark, f"{state}/max-event", MAX_SCHEMA, ["epoch"])
-    return seen.filter(F.col("epoch") < epoch_id).agg(F.max("max_event_ms")).first()[0]
+    if not store.table_exists(spark, f"{state}/max-event"):
+        return None
+    mark = store.read_table(spark, f"{state}/max-event", MARK_SCHEMA).first()
+    return mark["before_ms"] if mark["epoch"] == epoch_id else mark["after_ms"]
 
 
 def flag_too_late(batch: DataFrame, previous_max: int | None) -> DataFrame:
     """Adds ``_late``: candle time below (greatest earlier-arrived candle time - 48 h).
 
-    The running maximum over strictly earlier arrivals is the maximum of the
-    state before the batch, of all earlier arrival minutes (a small per-minute
-    table, size checked before it is joined) and of earlier rows in the same
-    minute (a window partitioned by minute).
+    Rows are first reduced to one per arrival time, so a bulk load with a single
+    one is a single row. The running maximum over these is taken hour by hour,
+    and continues from the maximum of all earlier hours.
     """
-    micros = F.unix_micros("ingested_at")
-    rows = batch.withColumn("_us", micros).withColumn("_minute", F.floor(F.col("_us") / F.lit(60_000_000)))
-    per_minute = rows.groupBy("_minute").agg(F.max("timestamp_ms").alias("_mmax"))
-    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per arrival minute of this micro-batch: bounded by the trigger's time span.
-    prefix = per_minute.withColumn("_prior", F.max("_mmax").over(before)).select("_minute", "_prior")
-    same_minute = Window.partitionBy("_minute").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    rows = join_dimension(rows, prefix, "_minute", "left")
-    m = F.greatest(F.lit(previous_max).cast("long"), F.col("_prior"), F.max("timestamp_ms").over(same_minute))
-    late = F.coalesce(F.col("timestamp_ms") < m - F.lit(LATE_AFTER_MS), F.lit(False))
-    return rows.withColumn("_late", late).drop("_us", "_minute", "_prior")
+    hour = F.floor(F.unix_micros("ingested_at") / F.lit(3_600_000_000))
+    arrivals = batch.groupBy("ingested_at").agg(F.max("timestamp_ms").alias("_max")).withColumn("_hour", hour)
+    # One row per arrival hour of this micro-batch: bounded by the time it spans, not by its rows.
+    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = arrivals.groupBy("_hour").agg(F.max("_max").alias("_hour_max")).select(
+        "_hour", F.max("_hour_max").over(earlier_hours).alias("_prior"))
+    same_hour = Window.partitionBy("_hour").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.lit(previous_max).cast("long"), F.col("_prior"), F.max("_max").over(same_hour))
+    marks = arrivals.join(hours, "_hour").select("ingested_at", seen.alias("_seen"))
+    late = F.coalesce(F.col("timestamp_ms") < F.col("_seen") - F.lit(LATE_AFTER_MS), F.lit(False))
+    return join_dimension(batch, marks, "ingested_at", "left").withColumn("_late", late).drop("_seen")
 
 
 def merge_bars_batch(batch: DataFrame, state: str, epoch_id: int) -> None:
@@ -95,7 +97,7 @@ def merge_bars_batch(batch: DataFrame, state: str, epoch_id: int) -> None:
     kept = flagged.filter(~F.col("_late") & (F.col("timestamp_ms") >= MIN_MS_TIMESTAMP)).drop("_late")
     days = merge_into_current(kept, f"{state}/kept-candles")
     if days:
-        current = read_current(spark, f"{state}/kept-candles", parts=days)
+        current = read_current(spark, f"{state}/kept-candles", days)
         clean = current.select("coin", "timestamp_ms", "seq", *[null_if_nan(p).alias(p) for p in PRICES])
         bars = resample_daily(clean)
         counted = current.groupBy("coin", F.col("candle_day").alias("date")).agg(
@@ -103,10 +105,9 @@ def merge_bars_batch(batch: DataFrame, state: str, epoch_id: int) -> None:
         out = bars.join(counted, ["coin", "date"]).select(*BARS_SCHEMA.fieldNames())
         store.write_partitions(out.repartition("date"), f"{state}/bars", ["date"])
     dropped = spark.createDataFrame([(stats["late"], stats["secs"], epoch_id)], DROPPED_SCHEMA)
-    store.write_partitions(dropped.coalesce(1), f"{state}/dropped", ["epoch"])
-    if stats["mx"] is not None:
-        mark = spark.createDataFrame([(stats["mx"], epoch_id)], MAX_SCHEMA).coalesce(1)
-        store.write_partitions(mark, f"{state}/max-event", ["epoch"])
+    dropped.coalesce(1).write.mode("append").parquet(f"{state}/dropped")
+    greatest = max((ms for ms in (prev, stats["mx"]) if ms is not None), default=None)
+    store.write_table(spark.createDataFrame([(epoch_id, prev, greatest)], MARK_SCHEMA).coalesce(1), f"{state}/max-event")
     flagged.unpersist()
 
 
@@ -124,5 +125,5 @@ def read_bars(spark: SparkSession, state: str) -> DataFrame:
 
 
 def dropped_rows(spark: SparkSession, state: str) -> DataFrame:
-    """Too-late and second-based rows dropped, per micro-batch."""
-    return store.read_partitions(spark, f"{state}/dropped", DROPPED_SCHEMA, ["epoch"])
+    """Too-late and second-based rows dropped, per micro-batch; a replayed one counts once."""
+    return spark.read.schema(DROPPED_SCHEMA).parquet(f"{state}/dropped").dropDuplicates(["epoch"])
