@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.encode import decode_documents, encode_documents
 from candlewick.llm.exact_dedup import exact_duplicates
 from candlewick.llm.language import identify_languages, train_languages
+from candlewick.llm.mixing import mix_sources
 from candlewick.llm.ngram_join import near_duplicates
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.quality import score_quality, train_quality
@@ -96,3 +97,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mixture of the sources takes."""
+    return mix_sources(table(spark, folder, "documents"))
