@@ -23,14 +23,18 @@ from candlewick.llm.tables import in_slices, saved
 from candlewick.llm.vocab import Memo, release_vocabularies
 
 COORDINATES = 64
-#: Sets compared all with all by one task.
-BUCKET = 100
-BLOCK = 400
+#: Sets of a bucket that are compared by brute force, and sets and n-grams of a block in the exact check.
+BUCKET = 400
+BLOCK, BLOCK_GRAMS = 1_000, 1_000_000
+#: Sets among which the pivot of a large bucket is chosen.
+CANDIDATES = 32
+#: Levels of splits over which a pair is sure to meet with the recall asked for.
+LEVELS = 3
 #: Estimated similarities from which two sets go on to the exact check, in small
 #: buckets and against the pivot of a large one; and from which a set leaves a large
 #: bucket. A partner of such a set is at most 0.2 farther from the pivot than the set
 #: is, so it goes on to the exact check with it.
-CLOSE, NEAR_PIVOT, AT_PIVOT = 0.6, 0.3, 0.65
+CLOSE, NEAR_PIVOT, AT_PIVOT = 0.6, 0.4, 0.7
 
 RANDOM = np.random.default_rng(5)
 FACTORS = RANDOM.integers(1 << 62, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,19 +64,21 @@ def minimum_hashes(grams: np.ndarray) -> np.ndarray:
 
 
 def embed(docs: DataFrame, n: int) -> DataFrame:
-    """(doc_id, same, hashes): `same` is equal for equal sets of n-grams; both are null for texts without words."""
+    """(doc_id, same, size, hashes): `same` is equal for equal sets of n-grams; it is null for texts without words."""
 
     def embed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_vocabularies()
         for batch in in_slices(batches):
-            same, hashes = [], []
-            for text in batch["text"].to_pylist():
-                grams = ngrams(text, n)
-                same.append(xxhash.xxh128_digest(grams.tobytes()) if len(grams) else None)
-                hashes.append(minimum_hashes(grams) if len(grams) else None)
-            yield pa.record_batch([batch["doc_id"], pa.array(same, pa.binary()), pa.array(hashes, pa.list_(pa.int32()))], ["doc_id", "same", "hashes"])
+            found = [ngrams(text, n) for text in batch["text"].to_pylist()]
+            same = pa.array([set_digest(grams) for grams in found], pa.binary())
+            hashes = pa.array([minimum_hashes(grams) if len(grams) else None for grams in found], pa.list_(pa.int32()))
+            yield pa.record_batch([batch["doc_id"], same, pa.array(list(map(len, found)), pa.int64()), hashes], ["doc_id", "same", "size", "hashes"])
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(embed_texts, "doc_id long, same binary, hashes array<int>")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(embed_texts, "doc_id long, same binary, size long, hashes array<int>")
+
+
+def set_digest(grams: np.ndarray) -> bytes | None:
+    return xxhash.xxh128_digest(grams.tobytes()) if len(grams) else None
 
 
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -106,7 +112,7 @@ def compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Edges (a, b) that connect the sets of each small bucket whose embeddings are close."""
     edges: list[tuple[np.ndarray, np.ndarray]] = []
     for bucket in groups(batches, "path"):
-        ids = bucket["doc_id"].to_numpy()
+        ids = bucket["node"].to_numpy()
         hashes = bucket["hashes"].combine_chunks().flatten().to_numpy().reshape(len(ids), COORDINATES)
         close = (hashes[:, None] == hashes[None]).sum(axis=2) >= CLOSE * COORDINATES
         first = smallest_linked(close)
@@ -124,29 +130,51 @@ def agreement(left: str, right: str) -> F.Column:
     return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> int(x = y)), 0, (s, x) -> s + x) / {COORDINATES}")
 
 
+def most_central(candidates: pa.Table) -> pa.Table:
+    """Of some sets of one bucket, the one that is most similar to the others."""
+    hashes = candidates["hashes"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    best = int((hashes[:, None] == hashes[None]).sum(axis=(1, 2)).argmax())
+    return candidates.slice(best, 1).select(["path", "node", "hashes"]).rename_columns(["path", "pivot", "pivot_hashes"])
+
+
+def runs_for(similarity: float, recall: float) -> int:
+    """Runs after which a pair just at `similarity` has met with a chance of `recall`, over LEVELS splits.
+
+    A split draws one coordinate, and a second one so often that a similar pair
+    stays together in one branch on average.
+    """
+    second = min(1.0, 1 / similarity - 1)
+    stays = similarity + second * similarity * (1 - similarity)
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity * stays**LEVELS))
+
+
 def close_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Edges (a, b) that connect all sets which may be similar; `sets` has (doc_id, hashes)."""
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
-    members = sets.select("doc_id", F.posexplode(F.slice("hashes", 1, runs)).alias("run", "value")).select(
-        "doc_id", F.xxhash64("run", "value").alias("path")
+    """Edges (a, b) that connect all sets which may be similar; `sets` has (node, hashes)."""
+    members = sets.select("node", F.posexplode(F.slice("hashes", 1, runs_for(similarity, recall))).alias("run", "value")).select(
+        "node", F.xxhash64("run", "value").alias("path")
     )
+    # Of a bucket's sets, those with the smallest draws are candidates for its pivot: the same ones in all buckets.
+    draw = F.pmod(F.xxhash64("hashes"), F.lit(1 << 30))
+    second = int(min(1.0, 1 / similarity - 1) * 1000)
     edges = None
     while True:
-        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min_by("doc_id", F.xxhash64("doc_id", "path")).alias("pivot")).where("size > 1")
-        bucketed = saved(members.join(sizes, "path").join(sets, "doc_id"), "buckets")
-        small = bucketed.where(F.col("size") <= BUCKET).select("path", "doc_id", "hashes")
-        found = small.repartition("path").sortWithinPartitions("path").mapInArrow(compare_buckets, "a long, b long")
+        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
+        bucketed = saved(members.join(sizes, "path").join(sets, "node"), "buckets")
+        small = bucketed.where(F.col("size") <= BUCKET).select("path", "node", "hashes")
+        found = small.repartition("path").sortWithinPartitions("path", "node").mapInArrow(compare_buckets, "a long, b long")
         edges = found if edges is None else edges.union(found)
         large = bucketed.where(F.col("size") > BUCKET)
         if large.isEmpty():
             return edges
-        # A large bucket is compared with one of its sets. Those that are nearly equal to it leave; the rest is split again.
-        pivots = large.where("doc_id = pivot").select("path", F.col("hashes").alias("pivot_hashes"))
+        # A large bucket is compared with its most central set. Those that are nearly equal to it leave; the rest is split again.
+        candidates = large.where((draw < F.lit(CANDIDATES << 30) / F.col("size")) | (F.col("node") == F.col("first"))).select("path", "node", "hashes")
+        pivots = candidates.groupBy("path").applyInArrow(most_central, "path long, pivot long, pivot_hashes array<int>")
         compared = saved(large.join(pivots, "path").withColumn("agree", agreement("hashes", "pivot_hashes")), "compared")
-        edges = edges.union(compared.where(F.col("agree") >= NEAR_PIVOT).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
-        members = compared.where(F.col("agree") < AT_PIVOT).select(
-            "doc_id", "hashes", "path", F.explode(F.array(F.xxhash64("path", F.lit(1)), F.xxhash64("path", F.lit(2)))).alias("draw")
-        ).select("doc_id", F.expr(f"xxhash64(path, draw, hashes[pmod(draw, {COORDINATES})])").alias("path"))
+        edges = edges.union(compared.where(F.col("agree") >= NEAR_PIVOT).select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+        draws = f"if(pmod(xxhash64(path, 0), 1000) < {second}, array(xxhash64(path, 1), xxhash64(path, 2)), array(xxhash64(path, 1)))"
+        members = compared.where(F.col("agree") < AT_PIVOT).select("node", "hashes", F.explode(F.expr(draws)).alias("draw")).select(
+            "node", F.expr(f"xxhash64(draw, hashes[pmod(draw, {COORDINATES})])").alias("path")
+        )
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -169,70 +197,75 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def similar_sets(docs: DataFrame, clusters: DataFrame, n: int, similarity: float) -> DataFrame:
-    """(doc_id, linked, links) by exact comparison within clusters (doc_id, cluster, copies).
+    """(node, linked, links) by exact comparison within clusters (doc_id, node, same, size, copies, cluster).
 
-    Clusters of over BLOCK sets are cut into blocks, and every pair of blocks is a
-    task's work of its own, so each pair of sets is compared once.
+    Large clusters are cut into blocks, and every pair of blocks is a task's work
+    of its own, so each pair of sets is compared once.
     """
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            sets = [ngrams(text, n).tobytes() for text in batch["text"].to_pylist()]
-            yield pa.record_batch([*batch.columns[1:], pa.array(sets, pa.binary())], [*batch.schema.names[1:], "grams"])
+            sets = [ngrams(text, n) for text in batch["text"].to_pylist()]
+            # Another row with the same id may hold another text.
+            own = pa.array([set_digest(grams) == same for grams, same in zip(sets, batch["same"].to_pylist(), strict=True)], pa.bool_())
+            columns = [*batch.columns[2:], pa.array([grams.tobytes() for grams in sets], pa.binary())]
+            yield pa.record_batch(columns, [*batch.schema.names[2:], "grams"]).filter(own)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "task"):
+            group = group.take(np.unique(group["node"].to_numpy(), return_index=True)[1])
             if group.num_rows < 2:
                 continue
             sets = [np.frombuffer(s, np.uint64) for s in group["grams"].to_pylist()]
-            ids, copies, block = (group[c].to_numpy() for c in ("doc_id", "copies", "block"))
+            nodes, copies, block = (group[c].to_numpy() for c in ("node", "copies", "block"))
             size = np.array([len(s) for s in sets])
             linked = common_counts(sets).astype(float) * (1 + similarity) >= similarity * (size[:, None] + size[None]) - 1e-6
             np.fill_diagonal(linked, False)
-            if block.min() != block.max():
+            if group["across"][0].as_py():
                 linked &= block[:, None] != block[None]
             links, first = linked @ copies, smallest_linked(linked)
             some = links > 0
-            yield pa.record_batch([pa.array(ids[some]), pa.array(ids[first[some]]), pa.array(links[some])], ["doc_id", "linked", "links"])
+            yield pa.record_batch([pa.array(nodes[some]), pa.array(nodes[first[some]]), pa.array(links[some])], ["node", "linked", "links"])
 
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = clusters.join(sizes, "cluster").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_GRAMS)).alias("blocks"))
+    dealt = clusters.join(sizes, "cluster").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    columns = "doc_id long, cluster long, copies long, blocks long, block long"
-    sets = texts.join(dealt, "doc_id").select("text", "doc_id", "cluster", "copies", "blocks", "block").mapInArrow(collect_sets, f"{columns}, grams binary")
-    tasks = sets.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn(
-        "task", F.expr("xxhash64(cluster, least(block, other), greatest(block, other))")
+    columns = "node long, cluster long, copies long, blocks long, block long"
+    rows = texts.join(dealt, "doc_id").select("text", "same", "node", "cluster", "copies", "blocks", "block").distinct()
+    tasks = rows.mapInArrow(collect_sets, f"{columns}, grams binary").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+        "node", "copies", "block", (F.col("block") != F.col("other")).alias("across"), "grams",
     )
-    return tasks.select("task", "doc_id", "copies", "block", "grams").repartition("task").sortWithinPartitions("task").mapInArrow(compare, "doc_id long, linked long, links long")
+    return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "node long, linked long, links long")
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.999999) -> DataFrame:
+def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Each document's class of near duplicates: (doc_id, class_id, n_links).
 
     Two texts are linked when the Jaccard similarity of their sets of word n-grams
     is at least `similarity`; a text of fewer than n words has one n-gram, of all
     its words. A class holds what links connect and is named by its smallest
     doc_id; `n_links` counts the other documents that a document is linked with.
-    Null, empty and blank texts are linked with none. Rows that repeat an id and
-    text count as copies. Other columns are ignored.
+    Null, empty and blank texts are linked with none. Rows that repeat an id
+    count as documents of their own, whatever their texts. Other columns are ignored.
 
-    `recall` is the chance that a pair just at `similarity` meets in the first
-    bucket of some run. Copies are compared once, for all of their group.
+    `recall` is the chance that a pair just at `similarity` meets in some run,
+    even if its buckets are split LEVELS times. Copies are compared once, for all
+    of their group.
     """
     embedded = saved(embed(docs, n), "embedded")
     worded = embedded.where("same is not null")
-    alike = saved(worded.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "alike")
-    sets = saved(worded.join(alike.select("doc_id", "same"), ["doc_id", "same"]).select("doc_id", "hashes").dropDuplicates(["doc_id"]), "sets")
-    clusters = connected_components(close_pairs(sets, similarity, recall)).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster")
-    clustered = clusters.join(alike.select("doc_id", "copies"), "doc_id")
-    similar = saved(similar_sets(docs, clustered, n, similarity), "similar")
-    classes = connected_components(similar.select(F.col("doc_id").alias("a"), F.col("linked").alias("b")))
-    links = similar.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    named = (
-        alike.join(links, "doc_id", "left")
-        .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("same", F.coalesce("component", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    alike = saved(
+        worded.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("hashes").alias("hashes"))
+        .withColumn("node", F.monotonically_increasing_id()), "alike",
     )
+    clusters = connected_components(close_pairs(alike.select("node", "hashes"), similarity, recall)).withColumnRenamed("component", "cluster")
+    similar = saved(similar_sets(docs, clusters.join(alike.drop("hashes"), "node"), n, similarity), "similar")
+    classes = connected_components(similar.select(F.col("node").alias("a"), F.col("linked").alias("b")))
+    links = similar.groupBy("node").agg(F.sum("links").alias("links"))
+    joined = alike.select("node", "same", "doc_id", "copies").join(links, "node", "left").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    names = joined.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    named = joined.join(names, "component").select("same", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return embedded.select("doc_id", "same").join(saved(named, "classes"), "same", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

@@ -139,6 +139,24 @@ def test_near_duplicates_by_brute_force(spark, monkeypatch, bucket):
     assert rows == {i: (label[i], len(linked[i])) for i in range(len(texts))}
 
 
+def test_large_group_of_near_copies(spark, monkeypatch):
+    # Made up: most pairs are less similar than a link asks for, and all have much in common.
+    monkeypatch.setattr(ngram_join, "BUCKET", 40)
+    monkeypatch.setattr(ngram_join, "BLOCK", 150)
+    base = prose(150, 1)
+    texts = [changed(base, k % 7, k) for k in range(700)]
+    sets = [frozenset(zip(*(text.split()[k:] for k in range(5)))) for text in texts]
+    links = [sum(len(one & other) >= 0.8 * len(one | other) for other in sets) - 1 for one in sets]
+    found = {r["doc_id"]: r["n_links"] for r in near_duplicates(frame(spark, texts)).collect()}
+    assert sum(found.values()) >= 0.99 * sum(links) and all(found[k] <= links[k] for k in found)
+
+
+def test_rows_that_share_an_id_are_compared_by_their_own_texts(spark):
+    one, other = prose(100, 1), prose(100, 2)
+    docs = spark.createDataFrame([(1, one), (1, other), (1, other), (2, changed(one, 1, 1)), (3, changed(other, 1, 2))], "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == [(1, 1, 1), (1, 1, 2), (1, 1, 2), (2, 1, 1), (3, 1, 2)]
+
+
 @pytest.mark.parametrize("group_rows", [1, 5000])
 def test_repeated_passages_by_brute_force(spark, monkeypatch, group_rows):
     monkeypatch.setattr(repeated_passages, "SEGMENT", 700)
