@@ -60,16 +60,19 @@ def merge_runs(digests: DataFrame, ways: int = WAYS) -> DataFrame:
     """
 
     def sort_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = None
+        runs: list[pa.Table] = []
         for batch in batches:
             heads = [int.from_bytes(digest[:4], "big") for digest in batch["digest"].to_pylist()]
             rows = pa.table({
                 "place": pa.array(heads, pa.int64()), "run": batch["run"], "digest": batch["digest"],
                 "n_chars": batch["n_chars"], "doc_id": batch["doc_id"], "copies": pa.array(np.ones(len(heads), np.int64)),
             })
-            run = merged(rows if run is None else pa.concat_tables([run, rows]))
-        if run is not None:
-            yield from run.to_batches(max_chunksize=10_000)
+            runs.append(merged(rows))
+            # Runs of like size are merged, so each row takes part in few merges.
+            while len(runs) > 1 and runs[-2].num_rows <= 2 * runs[-1].num_rows:
+                runs[-2:] = [merged(pa.concat_tables(runs[-2:]))]
+        if runs:
+            yield from merged(pa.concat_tables(runs)).to_batches(max_chunksize=10_000)
 
     count = max(1, digests.rdd.getNumPartitions())
     runs = digests.withColumn("run", F.spark_partition_id().cast("long")).mapInArrow(sort_run, RUN)
