@@ -1,10 +1,10 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
 A depth-limited radix sort of all suffixes: only their first `WINDOW` bytes are
-compared, digit by digit, and a suffix drops out as soon as its group holds no
-other. The first digit is the smallest hash of the short strings inside a window.
-Equal windows share it at the same offset, and neighbouring windows mostly have it
-in common, so one row stands for a stretch of some 80 suffixes.
+compared, eight at a time, and a suffix drops out as soon as its group holds no
+other. What is dealt out to tasks first is the smallest hash of the short strings
+inside a window. Equal windows share it at the same offset, and neighbouring windows
+mostly have it in common, so one row stands for a stretch of some 80 suffixes.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ def joined_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(digit, around, doc_id, place) of every stretch.
+    """(digit, around, doc_id, version, place) of every stretch.
 
     Stretches that already repeat within the batch are reported without a digit,
     and only one of each goes on to be compared with the rest of the corpus.
@@ -101,7 +101,8 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     release_vocabularies()
     for batch in in_slices(batches):
         text, ends = joined_texts(batch["text"])
-        ids, starts = batch["doc_id"].to_numpy(zero_copy_only=False), np.concatenate([[0], ends])
+        ids, versions = batch["doc_id"].to_numpy(zero_copy_only=False), batch["version"].to_numpy()
+        starts = np.concatenate([[0], ends])
         for digit, around, document, first, more in stretches(text, ends):
             place = (first - starts[document]) << 8 | more
             _, one, which, copies = np.unique(mix(digit, around, FACTORS[1]), return_index=True, return_inverse=True, return_counts=True)
@@ -111,9 +112,9 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch(
                 [
                     pa.array(digit[rows].view(np.int64), mask=~compared), pa.array(around[rows].view(np.int64), mask=~compared),
-                    pa.array(ids[document[rows]], pa.int64(), from_pandas=True), pa.array(place[rows], pa.int64()),
+                    pa.array(ids[document[rows]], pa.int64(), from_pandas=True), pa.array(versions[document[rows]], pa.int64()), pa.array(place[rows], pa.int64()),
                 ],
-                ["digit", "around", "doc_id", "place"],
+                ["digit", "around", "doc_id", "version", "place"],
             )
 
 
@@ -121,39 +122,64 @@ def cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """The bytes of the asked stretches of each text."""
     for batch in in_slices(batches):
         rows = [
-            (ask["digit"], ask["large"], doc_id, ask["place"], text[ask["place"] >> 8 : (ask["place"] >> 8) + (ask["place"] & 255) + WINDOW])
-            for doc_id, text, asked in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["asked"].to_pylist(), strict=True)
+            (ask["digit"], ask["large"], doc_id, version, ask["place"], text[ask["place"] >> 8 : (ask["place"] >> 8) + (ask["place"] & 255) + WINDOW])
+            for doc_id, version, text, asked in zip(
+                batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["asked"].to_pylist(), strict=True
+            )
             for ask in asked
         ]
-        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
-        columns = zip(*rows, strict=True) if rows else [[]] * 5
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["digit", "large", "doc_id", "place", "bytes"])
+        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        columns = zip(*rows, strict=True) if rows else [[]] * 6
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["digit", "large", "doc_id", "version", "place", "bytes"])
 
 
-def windows_of(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(digit and window hashed together, row, start in the document) of every window of some stretches."""
+def windows_of(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(all bytes in a row, where each window starts in them, its row, its start in the document) of some stretches."""
     texts = batch["bytes"].to_pylist()
     place = batch["place"].to_numpy()
     text, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])[:-1]
     count = (place & 255) + 1
     row = np.repeat(np.arange(len(texts)), count)
     step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    _, windows = rolling_hashes(text)
-    digit = batch["digit"].to_numpy().view(np.uint64)
-    return mix(digit[row], windows[ends[row] + step], FACTORS[2]), row, (place[row] >> 8) + step
+    return text, ends[row] + step, row, (place[row] >> 8) + step
+
+
+def equal_windows(text: np.ndarray, starts: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Positions in `starts` of the windows that equal another one of their group.
+
+    A radix sort, most significant digit first: every pass orders the windows of
+    each group by their next eight bytes and splits the group where these differ.
+    Windows that are left alone drop out.
+    """
+    digits = np.zeros(max(0, len(text) - 7), np.uint64)
+    for at in range(8):
+        digits = digits << np.uint64(8) | text[at : at + len(digits)]
+    left = np.arange(len(starts))
+    for at in range(0, WINDOW, 8):
+        digit = digits[starts[left] + at]
+        order = np.lexsort((digit, group))
+        left, group, digit = left[order], group[order], digit[order]
+        new = np.concatenate([[True], (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])])[: len(left)]
+        group = np.cumsum(new)
+        again = np.bincount(group)[group] > 1
+        left, group = left[again], group[again]
+    return np.sort(left)
 
 
 def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, place) of repeated windows; the input is sorted by digit."""
+    """(doc_id, version, place) of repeated windows; the input is sorted by digit."""
 
     def repeated(rows: pa.Table) -> pa.RecordBatch:
-        window, row, start = windows_of(rows)
-        _, which, copies = np.unique(window, return_inverse=True, return_counts=True)
-        again = copies[which] > 1
+        text, begins, row, start = windows_of(rows)
+        digit = rows["digit"].to_numpy()
+        group = np.cumsum(np.concatenate([[0], digit[1:] != digit[:-1]]))
+        again = equal_windows(text, begins, group[row])
         row, start = row[again], start[again]
         first = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(start) != 1)])) if len(row) else row
         more = np.diff(np.append(first, len(row))) - 1
-        return pa.record_batch([rows["doc_id"].combine_chunks().take(pa.array(row[first])), pa.array(start[first] << 8 | more, pa.int64())], ["doc_id", "place"])
+        taken = pa.array(row[first])
+        owner = [rows[name].combine_chunks().take(taken) for name in ("doc_id", "version")]
+        return pa.record_batch([*owner, pa.array(start[first] << 8 | more, pa.int64())], ["doc_id", "version", "place"])
 
     def in_steps(rows: pa.Table, digits: np.ndarray) -> Iterator[pa.RecordBatch]:
         low = 0
@@ -175,13 +201,15 @@ def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every window: (digit, window, doc_id, place)."""
+    """A row for every window: (digit, window, doc_id, version, place), with a hash of its bytes."""
     for batch in batches:
         for at in range(0, batch.num_rows, 2000):
             rows = batch.slice(at, 2000)
-            window, row, start = windows_of(rows)
+            text, begins, row, start = windows_of(rows)
+            _, windows = rolling_hashes(text)
             taken = pa.array(row)
-            yield pa.record_batch([rows["digit"].take(taken), pa.array(window.view(np.int64)), rows["doc_id"].take(taken), pa.array(start << 8, pa.int64())], ["digit", "window", "doc_id", "place"])
+            owner = [rows[name].take(taken) for name in ("digit", "doc_id", "version")]
+            yield pa.record_batch([*owner, pa.array(windows[begins].view(np.int64)), pa.array(start << 8, pa.int64())], ["digit", "doc_id", "version", "window", "place"])
 
 
 def remove_places(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
@@ -208,27 +236,28 @@ def remove_places(batches: Iterator[pa.RecordBatch], whole_characters: bool) ->
 
 
 def repeated_places(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """(doc_id, place) of all repeated windows; a place is start * 256 + further starts in a row."""
-    found = saved(texts.where("doc_id is not null").mapInArrow(find_stretches, "digit long, around long, doc_id long, place long"), "stretches")
+    """(doc_id, version, place) of all repeated windows; a place is start * 256 + further starts in a row."""
+    key = ["doc_id", "version"]
+    found = saved(texts.where("doc_id is not null").mapInArrow(find_stretches, "digit long, around long, doc_id long, version long, place long"), "stretches")
     shared = found.where("digit is not null").groupBy("digit").agg(F.count("*").alias("rows"), (F.min("around") != F.max("around")).alias("mixed")).where("rows > 1")
-    rows = saved(found.join(shared, "digit"), "shared-stretches")
+    rows = saved(found.join(shared, "digit").withColumn("draw", F.xxhash64(*key, "place")), "shared-stretches")
     contexts = rows.groupBy("digit", "around").agg(
         F.count("*").alias("copies"), F.max("rows").alias("rows"), F.max("mixed").alias("mixed"),
-        F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place"),
+        *[F.min_by(name, "draw").alias(name) for name in (*key, "place")],
     )
     # Equal surroundings: every window of the stretch repeats.
     equal = rows.join(contexts.where("copies > 1").select("digit", "around"), ["digit", "around"], "left_semi")
     # Different surroundings with one first digit may share some windows: one of each kind is looked at in full.
-    asked = contexts.where("mixed").groupBy("doc_id").agg(
+    asked = contexts.where("mixed").groupBy(*key).agg(
         F.collect_list(F.struct("digit", (F.col("rows") > group_rows).alias("large"), "place")).alias("asked")
     )
-    around = saved(texts.join(asked, "doc_id").mapInArrow(cut_surroundings, "digit long, large boolean, doc_id long, place long, bytes binary"), "surroundings")
-    grouped = around.where("not large").repartition("digit").sortWithinPartitions("digit").mapInArrow(compare_groups, "doc_id long, place long")
-    windows = around.where("large").mapInArrow(list_windows, "digit long, window long, doc_id long, place long")
+    around = saved(texts.join(asked, key).mapInArrow(cut_surroundings, "digit long, large boolean, doc_id long, version long, place long, bytes binary"), "surroundings")
+    grouped = around.where("not large").repartition("digit").sortWithinPartitions("digit").mapInArrow(compare_groups, "doc_id long, version long, place long")
+    windows = around.where("large").mapInArrow(list_windows, "digit long, doc_id long, version long, window long, place long")
     again = windows.groupBy("digit", "window").count().where("count > 1")
     listed = windows.join(again, ["digit", "window"], "left_semi")
     known = found.where("digit is null")
-    parts = [part.select("doc_id", "place") for part in (known, equal, grouped, listed)]
+    parts = [part.select(*key, "place") for part in (known, equal, grouped, listed)]
     return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
 
 
@@ -239,15 +268,17 @@ def remove_repeats(docs: DataFrame, group_rows: int = GROUP_ROWS, whole_characte
     and the remaining bytes in a row. Matches stay within a document's own bytes,
     may overlap, and are judged on the input. Null and empty texts, and those
     under 200 bytes, stay as they are, as does a document with a null id. Rows
-    that share an id are taken as one document seen twice. Other columns are
-    ignored. With `whole_characters`, `kept` also leaves out characters of which
-    only a part would remain, so it can be read as text.
+    that share an id are documents of their own, whatever their texts. Other
+    columns are ignored. With `whole_characters`, `kept` also leaves out
+    characters of which only a part would remain, so it can be read as text.
 
-    `group_rows` only chooses between two exact ways to compare windows: within
-    a task for small groups, and by grouping a row per window for larger ones.
+    `group_rows` only chooses between two exact ways to compare windows: sorted
+    within a task for small groups, and as a row per window, grouped by a hash of
+    its bytes, for larger ones.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    places = repeated_places(texts, group_rows).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    return texts.join(places, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
+    key = ["doc_id", "version"]
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
+    places = repeated_places(texts, group_rows).groupBy(*key).agg(F.collect_list("place").alias("places"))
+    return texts.join(places, key, "left").select("doc_id", "text", "places").mapInArrow(
         lambda batches: remove_places(batches, whole_characters), "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
     )

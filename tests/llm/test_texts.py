@@ -186,3 +186,14 @@ def test_empty_tables(spark):
 def test_packed_ids_are_little_endian(spark):
     row = pack_documents(frame(spark, [None]), read_vocabulary(path("word_bpe_49k.json"))).select(F.crc32("ids").alias("c")).first()
     assert row["c"] == zlib.crc32((2).to_bytes(4, "little"))
+
+
+def test_passages_of_rows_that_share_an_id(spark):
+    # Made up: one id stands for three texts, of which two share a passage.
+    passage, short, long = prose(60, 1), "short", prose(300, 2)
+    texts = [passage + long, short, prose(50, 3) + passage, long[:150]]
+    docs = spark.createDataFrame([(1, text) for text in texts], "doc_id long, text string")
+    kept = sorted(bytes(r["kept"]).decode() for r in remove_repeats(docs).collect())
+    removed = sorted(sum(s["length"] for s in r["spans"]) for r in remove_repeats(docs).collect())
+    assert len(passage) <= removed[-1] == removed[-2] <= len(passage) + 2 and removed[:2] == [0, 0]
+    assert short in kept and long[:150] in kept
