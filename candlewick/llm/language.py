@@ -8,20 +8,20 @@ on the similarities to them tells it from the rest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.training_sample import held_out, sample_rows
+from candlewick.llm.training_sample import held_out, one_row_each, sample_rows
 
 #: Bits for n-grams; labelled texts learned from, and those of them that are landmarks, at most.
 GRAMS, SAMPLE, LANDMARKS = 1 << 13, 3_000, 160
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 FACTOR = np.uint32(2654435761)
 UNKNOWN = "und"
 
@@ -78,9 +78,12 @@ def fit_languages(held: np.ndarray, languages: list[str], ridge: float = 1e-3) -
 
 
 def train_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Learn from at most `sample` documents with a language, outside the held-out quarter; None if there are none."""
+    """Learn from at most `sample` documents with a language, outside the held-out quarter; None if there are none.
+
+    Of rows that repeat an id, the one with the first text in byte order counts.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    chosen = sample_rows(known.select("doc_id"), sample)
+    chosen = one_row_each(known.select("doc_id", "text", "lang"), sample_rows(known.select("doc_id"), sample))
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +92,7 @@ def train_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | No
             packed = [np.packbits(presence([text])[0] > 0).tobytes() for text in lettered["text"].to_pylist()]
             yield pa.record_batch([pa.array(packed, pa.binary()), lettered["lang"]], ["held", "lang"])
 
-    found = known.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").mapInArrow(bits, "held binary, lang string").collect()
+    found = chosen.select("text", "lang").mapInArrow(bits, "held binary, lang string").collect()
     if not found:
         return None
     held = np.unpackbits(np.frombuffer(b"".join(r["held"] for r in found), np.uint8)).reshape(len(found), GRAMS).astype(np.float32)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from candlewick.llm.training_sample import held_out, sample_rows
+from candlewick.llm.training_sample import held_out, one_row_each, sample_rows
 from candlewick.llm.vocab import Memo, release_vocabularies
 
 #: Buckets for words; labelled texts that the machine is fitted on, at most.
@@ -127,12 +127,13 @@ def fit_machine(words: list[tuple[np.ndarray, np.ndarray]], stats: np.ndarray, g
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
     """Fit on at most `sample` labelled documents outside the held-out quarter.
 
-    Null labels and documents without one are left out. Without any labelled
+    Null labels and documents without one are left out. Of several labels for an
+    id, the lowest counts, and of several texts the first. Without any labelled
     document the machine scores every text 0.5.
     """
-    marked = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality").dropDuplicates(["doc_id"])
+    marked = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = sample_rows(marked, sample)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "n_chars").join(F.broadcast(chosen), "doc_id")
+    texts = one_row_each(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "n_chars"), chosen)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,13 +151,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> F
     return fit_machine(words, np.array([r["stats"] for r in found]), np.array([r["quality"] for r in found], float))
 
 
-def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
-    """Add `quality_score`, 0 to 1, to the documents; higher means better.
+def score_quality(docs: DataFrame, machine: FactorisationMachine, name: str = "quality_score") -> DataFrame:
+    """Add a column `name`, 0 to 1, to the documents; higher means better.
 
     Only text and n_chars are looked at. A null text is scored as an empty one,
     and a null n_chars as 0. A column of that name is replaced.
     """
-    kept = docs.drop("quality_score")
+    kept = docs.drop(name)
     names = kept.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,6 +170,6 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
                 words = [word_shares(text) for text in texts]
                 stats = [statistics(t, w[1], n) for t, w, n in zip(texts, words, part["n_chars"].to_pylist(), strict=True)]
                 scores.append(machine.score(words, np.array(stats)))
-            yield pa.record_batch([*batch.columns, pa.array(np.concatenate(scores) if scores else [], pa.float64())], [*names, "quality_score"])
+            yield pa.record_batch([*batch.columns, pa.array(np.concatenate(scores) if scores else [], pa.float64())], [*names, name])
 
-    return kept.mapInArrow(score, StructType([*kept.schema, StructField("quality_score", DoubleType())]))
+    return kept.mapInArrow(score, StructType([*kept.schema, StructField(name, DoubleType())]))
