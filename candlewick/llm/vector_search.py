@@ -9,19 +9,22 @@ how large it will be, and most candidates are given up after the first columns.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.tables import saved
+from candlewick.llm.tables import in_slices, saved
 
-#: Vectors on which the lists are fitted, and rows of a list that one task scans.
-SAMPLE, PART = 20_000, 4_096
-#: Columns summed up between two tests, and how sure a test is: a candidate goes when its
-#: partial distance exceeds the bound by this many times its spread.
-COLUMNS, CERTAINTY = 16, 2.1
+#: Vectors on which the lists are fitted, and those of them that give a query its first bound.
+SAMPLE, FIRST = 20_000, 4_000
+#: Vectors of a list on average, centres of each level at most, and rows and queries that one task compares.
+LIST, CENTRES, PART = 4_096, 256, 8_192
+#: Columns summed up between two tests, how often a test gives up a candidate wrongly, and the
+#: share of candidates left from which on they are followed one by one.
+COLUMNS, ERROR, FEW = 16, 0.001, 0.05
 
 
 def rotation(size: int) -> np.ndarray:
@@ -29,7 +32,7 @@ def rotation(size: int) -> np.ndarray:
 
 
 def fit_centres(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
-    """Centres of `count` lists by k-means."""
+    """`count` centres by k-means."""
     centres = sample[np.random.default_rng(4).choice(len(sample), count, replace=False)]
     for _ in range(rounds):
         nearest = np.argmin((centres**2).sum(1) - 2 * sample @ centres.T, axis=1)
@@ -40,6 +43,40 @@ def fit_centres(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+@dataclass
+class Lists:
+    """Inverted lists with centres on two levels: each is the sum of a coarse and a fine one.
+
+    A few hundred centres so make tens of thousands of lists, and the distances
+    to all of them come from the products with these few.
+    """
+
+    coarse: np.ndarray
+    fine: np.ndarray
+
+    @classmethod
+    def fit(cls, points: np.ndarray, count: int) -> Lists:
+        coarse = fit_centres(points, count)
+        nearest = np.argmin((coarse**2).sum(1) - 2 * points @ coarse.T, axis=1)
+        return cls(coarse, fit_centres(points - coarse[nearest], count))
+
+    @property
+    def count(self) -> int:
+        return len(self.coarse) * len(self.fine)
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """The list of each point: that of the nearest coarse centre and, from there, of the nearest fine one."""
+        first = np.argmin((self.coarse**2).sum(1) - 2 * points @ self.coarse.T, axis=1)
+        second = np.argmin((self.fine**2).sum(1) - 2 * (points - self.coarse[first]) @ self.fine.T, axis=1)
+        return first * len(self.fine) + second
+
+    def nearest_first(self, queries: np.ndarray) -> np.ndarray:
+        """All lists for each query, by the distance of their centres."""
+        weight = ((self.coarse[:, None] + self.fine) ** 2).sum(2)
+        distance = weight - 2 * ((queries @ self.coarse.T)[:, :, None] + (queries @ self.fine.T)[:, None])
+        return np.argsort(distance.reshape(len(queries), -1), axis=1)
+
+
 def as_query(vectors: np.ndarray, turn: np.ndarray) -> np.ndarray:
     """Rotated vectors whose further component is zero."""
     return vectors @ turn[:-1]
@@ -51,35 +88,44 @@ def extended(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([vectors, rest[:, None]])
 
 
-def scan_list(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row) of a list that may be among the k nearest of a query.
+def largest_shares(size: int) -> np.ndarray:
+    """For each number of columns, the share of a distance that they hold at most, but for ERROR of all random rotations."""
+    squares = np.random.default_rng(7).standard_normal((20_000, size)) ** 2
+    held = np.quantile(np.cumsum(squares, axis=1) / squares.sum(1, keepdims=True), 1 - ERROR, axis=0)
+    held[-1] = 1
+    return np.concatenate([[0], held])
 
-    Both are rotated, and single precision is enough here. The first rows, compared in full, give each query the bound
-    that the others are tested against after every block of columns.
-    """
-    size, lead = rows.shape[1], min(2 * k, len(rows))
 
-    def distances(part: slice, columns: slice) -> np.ndarray:
-        left, right = queries[:, columns], rows[part, columns]
-        return ((left**2).sum(1)[:, None] + (right**2).sum(1) - 2 * left @ right.T).clip(0)
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left**2).sum(1)[:, None] + (right**2).sum(1) - 2 * left @ right.T
 
-    first = distances(slice(lead), slice(None))
-    bound = np.partition(first, min(k, lead) - 1, axis=1)[:, min(k, lead) - 1]
-    partial = distances(slice(lead, None), slice(COLUMNS))
 
-    def stays(partial: np.ndarray, bound: np.ndarray, seen: int) -> np.ndarray:
-        slack = (1 + CERTAINTY / np.sqrt(seen)) ** 2 if seen < size else 1.0001
-        return partial * (size / seen) <= bound * slack
+def scan_list(queries: np.ndarray, rows: np.ndarray, bound: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row) of a list whose squared distance may be within the query's bound.
 
-    query, row = np.nonzero(stays(partial, bound[:, None], min(COLUMNS, size)))
+    Both are rotated, and single precision is enough here. After every block of
+    columns a test gives up the candidates whose partial distance is larger than
+    these columns would hold of a distance within the bound. While many are left,
+    all are followed, as one matrix product.
+    """
+    size, seen, bound = rows.shape[1], 0, bound * 1.0001
+    partial = np.zeros((len(queries), len(rows)), np.float32)
+    while True:
+        columns = slice(seen, seen + COLUMNS)
+        partial += squared_distances(queries[:, columns], rows[:, columns])
+        seen = min(seen + COLUMNS, size)
+        stays = partial <= (bound * shares[seen])[:, None]
+        if seen == size or np.count_nonzero(stays) < FEW * stays.size:
+            break
+    query, row = np.nonzero(stays)
     partial = partial[query, row]
-    for at in range(COLUMNS, size, COLUMNS):
-        columns = slice(at, at + COLUMNS)
-        partial = partial + ((queries[query, columns] - rows[row + lead, columns]) ** 2).sum(1)
-        alive = stays(partial, bound[query], min(at + COLUMNS, size))
+    while seen < size:
+        columns = slice(seen, seen + COLUMNS)
+        partial = partial + ((queries[query, columns] - rows[row, columns]) ** 2).sum(1)
+        seen = min(seen + COLUMNS, size)
+        alive = partial <= bound[query] * shares[seen]
         query, row, partial = query[alive], row[alive], partial[alive]
-    every = np.arange(len(queries))
-    return np.concatenate([np.repeat(every, lead), query]), np.concatenate([np.tile(np.arange(lead), len(queries)), row + lead])
+    return query, row
 
 
 def first_of_each(group: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -89,23 +135,21 @@ def first_of_each(group: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int)
     return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
 
 
-def probes_for(recall: float, points: np.ndarray, sought: np.ndarray, centres: np.ndarray, k: int) -> int:
+def probes_for(recall: float, points: np.ndarray, sought: np.ndarray, lists: Lists, k: int) -> int:
     """Lists to search so that this share of the true nearest is found, measured on the fitted sample.
 
     `sought` are the same vectors as `points`, extended as queries are.
     """
     chosen = np.random.default_rng(6).permutation(len(points))[:300]
-    weight = (centres**2).sum(1)
     distance = (points**2).sum(1) - 2 * sought[chosen] @ points.T
     distance[np.arange(len(chosen)), chosen] = np.inf
     near = np.argsort(distance, axis=1)[:, : min(k, len(points) - 1)]
-    order = np.argsort(np.argsort(weight - 2 * sought[chosen] @ centres.T, axis=1), axis=1)
-    place = np.argmin(weight - 2 * points @ centres.T, axis=1)
-    needed = np.sort(order[np.arange(len(chosen))[:, None], place[near]], axis=None)
-    return int(needed[int(recall * (len(needed) - 1))]) + 1 if len(needed) else len(centres)
+    order = np.argsort(lists.nearest_first(sought[chosen]), axis=1)
+    needed = np.sort(order[np.arange(len(chosen))[:, None], lists.of(points)[near]], axis=None)
+    return int(needed[int(recall * (len(needed) - 1))]) + 1 if len(needed) else lists.count
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int | None = None, recall: float = 0.97) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97, list_rows: int = LIST) -> DataFrame:
     """The k rows of `vectors` with the largest inner product for each of `queries`.
 
     Both have (vec_id, embedding). Returns (query_id, rank, vec_id, score), best
@@ -114,13 +158,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
     Null or zero vectors, those with a null or non-finite component, and those
     whose length is not the most common one, take no part. Equal vectors are
     searched as one, of which the k + 1 smallest ids are enough. Rows that repeat
-    an id count once. Other columns are ignored.
+    an id and vector count once; of queries that share an id, the one with the
+    least vector counts. Other columns are ignored.
 
     Lists are fitted on at most SAMPLE vectors, and every vector is in one of
-    them. There are about as many lists as the square root of the number of
-    vectors, 4,096 at most. A query searches its closest lists: as many as find
-    `recall` of the true nearest within the sample, and more where these hold few
-    vectors.
+    them. They hold about `list_rows` vectors each. A query searches its closest
+    lists: as many as find `recall` of the true nearest within the sample, and
+    more where these hold few vectors.
     """
     spark = vectors.sparkSession
     fit = F.col("embedding").isNotNull() & F.expr(
@@ -144,13 +188,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
     size, rows, longest = common["size"], common["rows"], float(np.sqrt(common["longest"]))
     distinct = distinct.where(F.size("embedding") == size)
     sample = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toPandas()["embedding"]
-    turn = rotation(size + 1)
+    turn, shares = rotation(size + 1), largest_shares(size + 1)
     fitted = np.stack(sample.to_list())
     points = extended(fitted, longest) @ turn
-    lists = lists or int(np.clip(np.sqrt(rows), 1, min(4096, len(points))))
-    centres = fit_centres(points, lists)
-    probes = probes_for(recall, points, as_query(fitted, turn), centres, k)
-    weight = (centres**2).sum(1)
+    lists = Lists.fit(points, int(min(CENTRES, len(points), np.ceil(np.sqrt(rows / list_rows)))))
+    probes = probes_for(recall, points, as_query(fitted, turn), lists, k)
+    first, first_list = points[:FIRST].astype(np.float32), lists.of(points[:FIRST])
 
     def matrix(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy().reshape(-1, size)
@@ -158,31 +201,39 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = np.argmin(weight - 2 * extended(matrix(batch["embedding"]), longest) @ turn @ centres.T, axis=1)
+                near = lists.of(extended(matrix(batch["embedding"]), longest) @ turn)
                 yield pa.record_batch([pa.array(near, pa.int64()), batch["embedding"], batch["ids"]], ["list", "embedding", "ids"])
 
     placed = saved(distinct.mapInArrow(place, "list long, embedding array<double>, ids array<long>"), "vector-lists")
-    held = np.zeros(lists, np.int64)
-    for row in placed.groupBy("list").count().collect():
-        held[row["list"]] = row["count"]
-    parts = np.ceil(held / PART).astype(int)
+    counted = placed.groupBy("list").agg(F.count("*").alias("rows"))
+    held = np.zeros(lists.count, np.int64)
+    for row in counted.collect():
+        held[row["list"]] = row["rows"]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each part of each list that a query is compared with."""
-        for batch in batches:
+        """A row for each list that a query is compared with.
+
+        Its bound comes from the sample's vectors in these lists: 2k of them are at least as near, so k others are
+        found even if tests give up some wrongly.
+        """
+        for batch in in_slices(batches, max(1, min(2000, 4_000_000 // lists.count))):
             if not batch.num_rows:
                 continue
-            given = matrix(batch["embedding"])
-            order = np.argsort(weight - 2 * as_query(given, turn) @ centres.T, axis=1)
+            sought = as_query(matrix(batch["embedding"]), turn)
+            order = lists.nearest_first(sought)
             before = np.cumsum(held[order], axis=1) - held[order]
-            wanted = (np.arange(lists) < probes) | (before < 4 * k)
+            wanted = ((np.arange(lists.count) < probes) | (before < 4 * k)) & (held[order] > 0)
             which, rank = np.nonzero(wanted)
-            near = order[which, rank]
-            again = np.repeat(np.arange(len(near)), parts[near])
-            part = np.arange(len(again)) - np.repeat(np.cumsum(parts[near]) - parts[near], parts[near])
-            taken = pa.array(which[again])
+            searched = np.zeros(wanted.shape, bool)
+            searched[which, order[which, rank]] = True
+            bound = np.full(len(sought), np.inf)
+            if len(first) > 2 * k:
+                distance = np.where(searched[:, first_list], squared_distances(sought.astype(np.float32), first), np.inf)
+                bound = np.partition(distance, 2 * k, axis=1)[:, 2 * k].astype(float)
+            taken = pa.array(which)
             yield pa.record_batch(
-                [pa.array(near[again]), pa.array(part), batch["vec_id"].take(taken), batch["embedding"].take(taken)], ["list", "part", "query_id", "embedding"]
+                [pa.array(order[which, rank]), batch["vec_id"].take(taken), pa.array(bound[which]), batch["embedding"].take(taken)],
+                ["list", "query_id", "bound", "embedding"],
             )
 
     def scan(asked: pa.Table, part: pa.Table) -> pa.Table:
@@ -195,8 +246,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
             for at in range(0, asked.num_rows, 512):
                 some = asked.slice(at, 512)
                 given, own = matrix(some["embedding"].combine_chunks()), some["query_id"].to_numpy()
-                sought = as_query(given, turn).astype(np.float32)
-                query, row = scan_list(sought, turned, k + 1)
+                query, row = scan_list(as_query(given, turn).astype(np.float32), turned, some["bound"].to_numpy(), shares)
                 score = np.einsum("ij,ij->i", given[query], rows[row])
                 best = first_of_each(query, score, ids[starts[row]], k + 1)
                 query, row, score = query[best], row[best], score[best]
@@ -211,10 +261,19 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, lists:
         columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    asked = usable(queries).dropDuplicates(["vec_id"]).where(F.size("embedding") == size).mapInArrow(
-        probe, "list long, part long, query_id long, embedding array<double>"
+    once = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")).where(F.size("embedding") == size)
+    asked = saved(once.mapInArrow(probe, "list long, query_id long, bound double, embedding array<double>"), "list-queries")
+    # A list and its queries are cut into parts, and each pair of parts is a task's work. There are at most CENTRES squared lists.
+    cuts = F.broadcast(counted.join(asked.groupBy("list").agg(F.count("*").alias("queries")), "list").select(
+        "list", F.ceil(F.col("rows") / PART).alias("parts"), F.ceil(F.col("queries") / PART).alias("shares")
+    ))
+
+    def dealt(frame: DataFrame, own: str, whole: str, other: str, others: str, key: str) -> DataFrame:
+        cut = frame.join(cuts, "list").withColumn(own, F.pmod(F.xxhash64(key), F.col(whole)))
+        return cut.withColumn(other, F.explode(F.expr(f"sequence(0L, {others} - 1)"))).drop("parts", "shares").groupBy("list", "part", "share")
+
+    found = dealt(asked, "share", "shares", "part", "parts", "query_id").cogroup(dealt(placed, "part", "parts", "share", "shares", "embedding")).applyInArrow(
+        scan, "query_id long, vec_id long, score double"
     )
-    dealt = placed.withColumn("part", F.pmod(F.xxhash64("embedding"), F.element_at(F.array(*map(F.lit, parts.clip(1).tolist())), F.col("list").cast("int") + 1)))
-    found = asked.groupBy("list", "part").cogroup(dealt.groupBy("list", "part")).applyInArrow(scan, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

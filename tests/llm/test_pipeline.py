@@ -36,3 +36,19 @@ def test_whole_run(spark, sf001):
     pieces = corpus_pipeline.run(spark, sf001)
     documents = spark.read.parquet(f"{sf001}/documents.parquet").count()
     assert documents / 2 < pieces.select("doc_id").distinct().count() <= documents
+
+
+def test_unusual_tables(spark, sf001):
+    # Made-up rows: clashing column names, repeated and missing ids, and no rows at all.
+    columns = "doc_id long, rest string, text string, quality_score string, n_chars long, version long"
+    rows = [(1, "r", prose(90, 1), "q", 5, 1), (1, "s", prose(90, 2), "q", 5, 2), (None, "r", "x", "q", 1, 3), (2, "r", None, "q", None, 4)]
+    for given, ids in ((rows, {1, 2}), ([], set())):
+        docs = spark.createDataFrame(given, columns)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, docs, sf001)
+            assert left.columns == docs.columns, name
+            if name != "quality classifier":
+                docs = left
+        found = docs.collect()
+        assert {r["doc_id"] for r in found} == ids and len(found) == len(ids) and all(r["quality_score"] == "q" for r in found)
+        assert {r["doc_id"] for r in corpus_pipeline.packed(spark, docs, sf001).collect()} == ids
