@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last
-return documents with the same columns.
+return documents with the same columns, further ones included, whatever their names.
+
+A null text counts as empty. Rows without a doc_id cannot be referred to and are
+left out. Of rows that repeat a doc_id, the least in the order of the columns
+stays. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -19,14 +23,24 @@ from candlewick.llm.tables import saved
 
 
 def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among `ids`; rows that repeat an id count once."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """The documents whose doc_id is among `ids`, one row for each."""
+    others = F.struct(*[docs[name] for name in docs.columns if name != "doc_id"])
+    kept = docs.join(ids.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min(others).alias("kept"))
+    return kept.select("doc_id", "kept.*").select(*docs.columns)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """A name that no column has yet."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     machine = train_quality(docs, jobs.table(spark, sf_dir, "labels"))
-    return score_quality(docs, machine).where(F.col("quality_score") >= jobs.GOOD).select(*docs.columns)
+    score = free_name(docs, "quality_score")
+    return score_quality(docs, machine, score).where(F.col(score) >= jobs.GOOD).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +55,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; a character cut in half goes with them."""
-    left = remove_repeats(docs, whole_characters=True).where(F.size("spans") > 0).select("doc_id", F.col("kept").cast("string").alias("rest"))
-    changed = docs.join(left, "doc_id", "left").withColumn("text", F.coalesce("rest", "text"))
+    rest = free_name(docs, "rest")
+    left = remove_repeats(docs, whole_characters=True).where(F.size("spans") > 0).select("doc_id", F.col("kept").cast("string").alias(rest))
+    changed = docs.join(left, "doc_id", "left").withColumn("text", F.coalesce(rest, "text"))
     return changed.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long")).select(*docs.columns)
 
 
