@@ -78,9 +78,10 @@ def add_to_archive(files: DataFrame, path: str) -> None:
 
     Per coin and candle time the newest download wins, whatever the order in
     which downloads are added.  Only the periods that they touch are rewritten.
+    Screening results are kept by fetch date, so adding a date replaces only its own.
     """
     spark = files.sparkSession
-    store.write_table(S.screen_files(files).filter(~F.col("accepted")), f"{path}/rejected")
+    store.write_partitions(S.screen_files(files).hint("rebalance", "snapshot_date"), f"{path}/screened", ["snapshot_date"])
     found = S.parse_candles(S.accepted_files(files)).where("timestamp_ms IS NOT NULL")
     found = found.withColumn("period", F.floor(F.col("timestamp_ms") / PERIOD_MS))
     stored = read_archive(spark, path).join(found.select("period").distinct(), "period", "left_semi")
@@ -97,6 +98,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return store.read_partitions(spark, f"{path}/candles", schema, ["period"])
 
 
+def rejected_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every download that the archive at ``path`` could not take in, with the reason."""
+    schema = T.StructType.fromDDL("file_name string, coin string, accepted boolean, reason string, candle_rows bigint, snapshot_date date")
+    return store.read_partitions(spark, f"{path}/screened", schema, ["snapshot_date"]).filter(~F.col("accepted")).drop("accepted")
+
+
 def snapshot_archive(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """The lasting candle history: all earlier downloads, then those of the newest fetch date added to it."""
     files, path = tables.snapshot_files(spark, folder), path or work_path(spark, "snapshot-archive")

@@ -106,9 +106,16 @@ def _rows(body: Column) -> Column:
 
 
 def _is_json(body: Column) -> Column:
-    """Whether a body is one JSON value: as an element it leaves nothing behind it."""
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
-    return F.try_parse_json(wrapped).isNotNull() & (F.coalesce(F.json_array_length(wrapped), F.lit(0)) == 1)
+    """Whether a body is one JSON value and nothing more.
+
+    As a member of an object it must leave that object with exactly its own name
+    and the one that follows it. The second name is a hash of the body, so no
+    body can close the object early and hold that name itself.
+    """
+    after = F.concat(F.lit("k"), F.sha2(body, 256))
+    wrapped = F.concat(F.lit('{"v":'), body, F.lit(',"'), after, F.lit('":1}'))
+    names = F.json_object_keys(wrapped)
+    return F.try_parse_json(wrapped).isNotNull() & F.coalesce(names == F.array(F.lit("v"), after), F.lit(False))
 
 
 def screen_reason(body: Column, rows: Column) -> Column:

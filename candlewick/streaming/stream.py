@@ -8,14 +8,18 @@ repeats work.
 
 Late data: a row is too late when its candle time is more than 48 hours
 below the greatest candle time among rows that arrived strictly earlier.
-The greatest time seen before a micro-batch is kept as one row of state; within
-the micro-batch, the running maximum is taken over one row per arrival time.
+One row of state carries that maximum from one micro-batch to the next: as it was
+before the last arrival time and with it, since rows of one arrival time may be cut
+into several micro-batches. Within a micro-batch, the running maximum is taken over
+one row per arrival time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
@@ -37,8 +41,10 @@ BARS_SCHEMA = T.StructType([
     T.StructField("candles", T.LongType()),
     T.StructField("date", T.DateType()),
 ])
-MARK_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("before_ms", T.LongType()),
-                            T.StructField("after_ms", T.LongType())])
+#: Greatest candle time among rows that arrived before `arrived_at`, the latest arrival time, and up to it.
+MARK = T.StructType([T.StructField("below_ms", T.LongType()), T.StructField("arrived_at", T.TimestampType()),
+                     T.StructField("through_ms", T.LongType())])
+MARK_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("before", MARK), T.StructField("after", MARK)])
 DROPPED_SCHEMA = T.StructType([T.StructField("too_late", T.LongType()), T.StructField("seconds_based", T.LongType()),
                                T.StructField("epoch", T.LongType())])
 
@@ -52,19 +58,19 @@ def upsert_stream(stream: DataFrame, table_path: str, checkpoint: str, trigger:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _previous_max(spark: SparkSession, state: str, epoch_id: int) -> int | None:
-    """Greatest candle time of all micro-batches before ``epoch_id``.
+def _previous_mark(spark: SparkSession, state: str, epoch_id: int) -> Row | None:
+    """The mark left by all micro-batches before ``epoch_id``.
 
-    The state also holds the value from before its own micro-batch, so a replayed
-    one sees the same maximum as its first attempt.
+    The state also holds the mark from before its own micro-batch, so a replayed
+    one starts from the same mark as its first attempt.
     """
     if not store.table_exists(spark, f"{state}/max-event"):
         return None
-    mark = store.read_table(spark, f"{state}/max-event", MARK_SCHEMA).first()
-    return mark["before_ms"] if mark["epoch"] == epoch_id else mark["after_ms"]
+    row = store.read_table(spark, f"{state}/max-event", MARK_SCHEMA).first()
+    return row["before"] if row["epoch"] == epoch_id else row["after"]
 
 
-def flag_too_late(batch: DataFrame, previous_max: int | None) -> DataFrame:
+def flag_too_late(batch: DataFrame, mark: Row | None) -> DataFrame:
     """Adds ``_late``: candle time below (greatest earlier-arrived candle time - 48 h).
 
     Rows are first reduced to one per arrival time, so a bulk load with a single
@@ -72,25 +78,41 @@ def flag_too_late(batch: DataFrame, previous_max: int | None) -> DataFrame:
     and continues from the maximum of all earlier hours.
     """
     hour = F.floor(F.unix_micros("ingested_at") / F.lit(3_600_000_000))
-    arrivals = batch.groupBy("ingested_at").agg(F.max("timestamp_ms").alias("_max")).withColumn("_hour", hour)
+    arrivals = batch.select("ingested_at", "timestamp_ms")
+    if mark:
+        last = batch.sparkSession.createDataFrame([(mark["arrived_at"], mark["through_ms"])], arrivals.schema)
+        arrivals = arrivals.unionByName(last)
+    arrivals = arrivals.groupBy("ingested_at").agg(F.max("timestamp_ms").alias("_max")).withColumn("_hour", hour)
     # One row per arrival hour of this micro-batch: bounded by the time it spans, not by its rows.
     earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = arrivals.groupBy("_hour").agg(F.max("_max").alias("_hour_max")).select(
         "_hour", F.max("_hour_max").over(earlier_hours).alias("_prior"))
     same_hour = Window.partitionBy("_hour").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.lit(previous_max).cast("long"), F.col("_prior"), F.max("_max").over(same_hour))
+    seen = F.greatest(F.lit(mark["below_ms"] if mark else None).cast("long"), F.col("_prior"), F.max("_max").over(same_hour))
     marks = arrivals.join(hours, "_hour").select("ingested_at", seen.alias("_seen"))
     late = F.coalesce(F.col("timestamp_ms") < F.col("_seen") - F.lit(LATE_AFTER_MS), F.lit(False))
     return join_dimension(batch, marks, "ingested_at", "left").withColumn("_late", late).drop("_seen")
 
 
+def _next_mark(batch: DataFrame, mark: Row | None, arrived_at: dt.datetime | None) -> tuple | None:
+    """The mark after a micro-batch whose latest arrival time is ``arrived_at``; None before the first row."""
+    if arrived_at is None:
+        return tuple(mark) if mark else None
+    latest = max(arrived_at, mark["arrived_at"]) if mark else arrived_at
+    found = batch.agg(F.max(F.when(F.col("ingested_at") < F.lit(latest), F.col("timestamp_ms"))).alias("below"),
+                      F.max("timestamp_ms").alias("through")).first()
+    before = [] if not mark else [mark["below_ms"] if mark["arrived_at"] == latest else mark["through_ms"]]
+    below = max((ms for ms in (*before, found["below"]) if ms is not None), default=None)
+    return below, latest, max(ms for ms in (mark and mark["through_ms"], found["through"]) if ms is not None)
+
+
 def merge_bars_batch(batch: DataFrame, state: str, epoch_id: int) -> None:
     """Drop too-late and second-based rows, upsert the rest, recompute the touched days' bars."""
     spark = batch.sparkSession
-    prev = _previous_max(spark, state, epoch_id)
-    flagged = flag_too_late(batch.select(*CANDLE_COLUMNS), prev).persist(StorageLevel.MEMORY_AND_DISK)
+    mark = _previous_mark(spark, state, epoch_id)
+    flagged = flag_too_late(batch.select(*CANDLE_COLUMNS), mark).persist(StorageLevel.MEMORY_AND_DISK)
     stats = flagged.agg(
-        F.max("timestamp_ms").alias("mx"),
+        F.max("ingested_at").alias("arrived_at"),
         F.count_if(F.col("_late")).alias("late"),
         F.count_if(~F.col("_late") & (F.col("timestamp_ms") < MIN_MS_TIMESTAMP)).alias("secs"),
     ).first()
@@ -106,8 +128,8 @@ def merge_bars_batch(batch: DataFrame, state: str, epoch_id: int) -> None:
         store.write_partitions(out.repartition("date"), f"{state}/bars", ["date"])
     dropped = spark.createDataFrame([(stats["late"], stats["secs"], epoch_id)], DROPPED_SCHEMA)
     dropped.coalesce(1).write.mode("append").parquet(f"{state}/dropped")
-    greatest = max((ms for ms in (prev, stats["mx"]) if ms is not None), default=None)
-    store.write_table(spark.createDataFrame([(epoch_id, prev, greatest)], MARK_SCHEMA).coalesce(1), f"{state}/max-event")
+    marks = (epoch_id, tuple(mark) if mark else None, _next_mark(flagged, mark, stats["arrived_at"]))
+    store.write_table(spark.createDataFrame([marks], MARK_SCHEMA).coalesce(1), f"{state}/max-event")
     flagged.unpersist()
 
 

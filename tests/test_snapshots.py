@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from candlewick.plans import snapshot_jobs
 from candlewick.schema import SNAPSHOT_FILE_SCHEMA
 from candlewick.sources import snapshots as S
 
@@ -82,3 +83,20 @@ def test_bodies_that_are_almost_right(spark):
         "a": ("not_array", 3), "b": ("not_array", 2), "c": ("not_json", 0), "d": (None, 1), "e": ("not_json", 0)}
     row = S.parse_candles(S.accepted_files(found)).first()
     assert (row.open, row.high, row.low, row.close) == (None, None, 3.5, -100.0)
+
+
+def test_only_whole_json_values_are_json(spark):
+    # Made-up bodies: some hold more than one value, or try to close what they are checked inside of.
+    row = "[[1, 2, 3, 4, 5]]"
+    bodies = [row, f" {row}\n", f"{row}] xyz", f"{row} xyz", f"{row}, {row}", row + ',"a":1', "1}", '1,"v":2', f"{row}}}", '{"error": "busy"}', "nul", "[[1, 2"]
+    found = S.screen_files(files(spark, [(f"c{k:02}_2024-01-01.json", body) for k, body in enumerate(bodies)])).orderBy("file_name").collect()
+    assert [r["reason"] for r in found] == [None, None] + ["not_json"] * 7 + ["not_array"] + ["not_json"] * 2
+
+
+def test_archive_keeps_the_rejects_of_every_date(spark, scratch):
+    days = [[("a_2024-01-01.json", "broken"), ("b_2024-01-01.json", "[[1, 2, 3, 4, 5]]")], [("a_2024-01-02.json", "")]]
+    for day in [*days, days[1]]:
+        snapshot_jobs.add_to_archive(files(spark, day), scratch)
+    found = {(r["file_name"], r["reason"]) for r in snapshot_jobs.rejected_files(spark, scratch).collect()}
+    assert found == {("a_2024-01-01.json", "not_json"), ("a_2024-01-02.json", "zero_bytes")}
+    assert [r["timestamp_ms"] for r in snapshot_jobs.read_archive(spark, scratch).collect()] == [1]
