@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import bars as B
 from candlewick.operators import candles as C
-from candlewick.operators import cleaning, indicators as I, labels, ranking
+from candlewick.operators import cleaning, indicators as I, intervals, labels, ranking, volumes
 from candlewick.plans import features
 from candlewick.schema import CANDLE_SCHEMA, FEATURE_TABLE_SCHEMA, MEDIAN_FILLED
 from candlewick.session import work_path
@@ -193,6 +193,23 @@ def candle_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return build_candle_feature_table(spark, tables.candles(spark, folder), work_path(spark, "feature-table"))
 
 
+def interval_bars(spark: SparkSession, folder: str, every: tuple[str, ...] = ("1h", "1d", "1w")) -> DataFrame:
+    """Open-high-low-close bars of several lengths from one pass over the candles."""
+    return intervals.interval_bars(tables.candles(spark, folder), every)
+
+
+def volume_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Traded volume, its average price and volume-weighted averages of the close per daily bar."""
+    return volumes.volume_indicators(tables.candles(spark, folder), tables.candle_volumes(spark, folder))
+
+
+def point_in_time_feature_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The feature table without hindsight, for honest backtests, written at ``path`` over the one before."""
+    path = path or work_path(spark, "point-in-time-features")
+    write_features(features.point_in_time_table(_bars(spark, folder)), path)
+    return read_features(spark, path)
+
+
 class EmptyFeatureTable(ValueError):
     """Raised when a feature table read for training has no rows."""
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from candlewick.operators import cleaning, indicators, labels
-from candlewick.schema import INDICATOR_SCHEMA
+from candlewick.operators import cleaning, indicators, labels, point_in_time
+from candlewick.schema import INDICATOR_SCHEMA, MEDIAN_FILLED
 
 
 def labelled_bars(bars: DataFrame, periods: float = indicators.ANNUAL_PERIODS, min_bucket: int = 8) -> DataFrame:
@@ -41,3 +41,14 @@ def feature_table(bars: DataFrame, approximate_medians: bool = False) -> DataFra
     medians = cleaning.approx_column_medians(warm) if approximate_medians else cleaning.column_medians(warm)
     filled = cleaning.impute_defaults(cleaning.impute_medians(warm, medians))
     return cleaning.project_feature_table(filled)
+
+
+def point_in_time_table(bars: DataFrame) -> DataFrame:
+    """The feature table without hindsight, for backtests.
+
+    A row's fills use rows up to its date, and its label the coin's values known
+    once the next bar was complete; the label of a coin's last bar is NULL.
+    """
+    warm = cleaning.drop_warmup(point_in_time.known_target(indicators.add_indicators(bars)))
+    warm = warm.persist(StorageLevel.MEMORY_AND_DISK)
+    return cleaning.project_feature_table(cleaning.impute_defaults(point_in_time.fill_known_medians(warm, MEDIAN_FILLED)))

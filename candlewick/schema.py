@@ -95,6 +95,13 @@ SCORE_LOG_SCHEMA = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+CANDLE_VOLUME_SCHEMA = T.StructType([
+    T.StructField("coin", T.StringType()),
+    T.StructField("timestamp_ms", T.LongType()),
+    T.StructField("revision", T.IntegerType()),
+    T.StructField("volume", T.DoubleType()),
+])
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("prediction_date", T.StringType()),
     T.StructField("most_volatile_coin", T.StringType()),
@@ -118,4 +125,5 @@ TABLE_SCHEMAS = {
     "cv_predictions": CV_PREDICTION_SCHEMA,
     "fold_importances": FOLD_IMPORTANCE_SCHEMA,
     "score_log": SCORE_LOG_SCHEMA,
+    "candle_volumes": CANDLE_VOLUME_SCHEMA,
 }

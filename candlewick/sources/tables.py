@@ -50,3 +50,7 @@ def fold_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "score_log")
+
+
+def candle_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "candle_volumes")
