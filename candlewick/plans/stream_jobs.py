@@ -27,6 +27,13 @@ def incremental_indicators(spark: SparkSession, folder: str, batches_per_commit:
     return incremental.read_indicators(spark, root)
 
 
+def incremental_feature_table(spark: SparkSession, folder: str, batches_per_commit: int = 3000) -> DataFrame:
+    """The 26-column feature table with labels, medians and fills, maintained commit by commit over the whole feed."""
+    root = work_path(spark, "incremental-features")
+    incremental.incremental_features(tables.candles(spark, folder), root, batches_per_commit)
+    return incremental.read_feature_table(spark, root)
+
+
 def streaming_candle_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current-candle table, kept by upsert from the feed read as a stream."""
     root = work_path(spark, "stream-upsert")

@@ -1,4 +1,4 @@
-"""Incrementally maintained raw indicators, equal to a full recomputation after every commit.
+"""Incrementally maintained indicators and feature table, equal to a full recomputation after every commit.
 
 An indicator of a bar depends only on its coin's bars up to that bar, but a
 late or revised candle changes its bar and every later indicator of the coin.
@@ -6,6 +6,11 @@ So the state keeps current candles and bars by day, and indicators by bucket of
 coins.  A commit merges its candles into the days it touches, makes the bars of
 those days anew, and then the indicators of the buckets whose coins it holds;
 these read daily bars, never candles.
+
+A coin's deciles depend only on its own bars, so its labels are kept with its
+indicators.  The medians that fill gaps depend on all coins: they are taken anew
+from the stored rows at each commit and kept beside them, and gaps are filled on
+reading.  A new median therefore rewrites no row.
 """
 
 from __future__ import annotations
@@ -15,16 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.functions.columns import MIN_MS_TIMESTAMP, null_if_nan
+from candlewick.operators import cleaning
 from candlewick.operators.bars import resample_daily
-from candlewick.plans.features import raw_indicator_table
-from candlewick.schema import INDICATOR_SCHEMA, PRICES
+from candlewick.plans.features import labelled_bars
+from candlewick.schema import FEATURE_TABLE_SCHEMA, INDICATOR_SCHEMA, PRICES
 from candlewick.sources import store
 from candlewick.streaming.current import merge_into_current, read_current
 from candlewick.streaming.ingest import apply_feed
 
 BUCKETS = 32
 KIND = "coin_bucket"
-OUT_SCHEMA = T.StructType(INDICATOR_SCHEMA.fields + [T.StructField(KIND, T.IntegerType())])
+OUT_SCHEMA = T.StructType(FEATURE_TABLE_SCHEMA.fields + [T.StructField(KIND, T.IntegerType())])
+MEDIAN_SCHEMA = T.StructType([T.StructField("feature", T.StringType()), T.StructField("median", T.DoubleType()),
+                              T.StructField("filled_rows", T.LongType())])
 BAR_SCHEMA = T.StructType([
     T.StructField("coin", T.StringType()), *[T.StructField(p, T.DoubleType()) for p in PRICES], T.StructField("date", T.DateType()),
 ])
@@ -42,24 +50,46 @@ def renew_bars(spark: SparkSession, state: str, days: list) -> None:
 
 
 def renew_indicators(spark: SparkSession, state: str, buckets: list[int]) -> None:
-    """Indicators of every coin in ``buckets`` from the daily bars, committed together."""
+    """Indicators and labels of every coin in ``buckets`` from the daily bars, committed together."""
     bars = with_bucket(store.read_partitions(spark, f"{state}/bars", BAR_SCHEMA, ["date"])).filter(F.col(KIND).isin(buckets))
-    out = with_bucket(raw_indicator_table(bars.drop(KIND)))
+    out = with_bucket(labelled_bars(bars.drop(KIND)).select(*FEATURE_TABLE_SCHEMA.fieldNames()))
     store.write_partitions(out.hint("rebalance", KIND), f"{state}/indicators", [KIND])
 
 
+def apply_candles(rows: DataFrame, state: str) -> None:
+    """Merge delivered candles into the state and renew what depends on them."""
+    spark = rows.sparkSession
+    renew_bars(spark, state, merge_into_current(rows, f"{state}/candles"))
+    renew_indicators(spark, state, [r[0] for r in with_bucket(rows).select(KIND).distinct().collect()])
+
+
 def incremental_indicators(feed: DataFrame, state: str, batches_per_commit: int = 1000,
                            stop_after: int | None = None) -> int:
     """Apply the feed in ascending batch order, committing indicator rows per group of batches."""
-    spark = feed.sparkSession
+    return apply_feed(feed, f"{state}/log", lambda rows: apply_candles(rows, state), batches_per_commit, stop_after)
+
+
+def read_labelled(spark: SparkSession, state: str) -> DataFrame:
+    return store.read_partitions(spark, f"{state}/indicators", OUT_SCHEMA, [KIND]).drop(KIND)
 
+
+def read_indicators(spark: SparkSession, state: str) -> DataFrame:
+    return read_labelled(spark, state).select(*INDICATOR_SCHEMA.fieldNames())
+
+
+def incremental_features(feed: DataFrame, state: str, batches_per_commit: int = 1000,
+                         stop_after: int | None = None) -> int:
+    """Apply the feed in ascending batch order, committing the feature table per group of batches."""
     def apply(rows: DataFrame) -> None:
-        renew_bars(spark, state, merge_into_current(rows, f"{state}/candles"))
-        renew_indicators(spark, state, [r[0] for r in with_bucket(rows).select(KIND).distinct().collect()])
+        apply_candles(rows, state)
+        medians = cleaning.column_medians(cleaning.drop_warmup(read_labelled(rows.sparkSession, state)))
+        store.write_table(medians.coalesce(1), f"{state}/medians")
 
     return apply_feed(feed, f"{state}/log", apply, batches_per_commit, stop_after)
 
 
-def read_indicators(spark: SparkSession, state: str) -> DataFrame:
-    rows = store.read_partitions(spark, f"{state}/indicators", OUT_SCHEMA, [KIND])
-    return rows.select(*INDICATOR_SCHEMA.fieldNames())
+def read_feature_table(spark: SparkSession, state: str) -> DataFrame:
+    """The feature table as of the last commit, gaps filled with that commit's medians."""
+    warm = cleaning.drop_warmup(read_labelled(spark, state))
+    medians = store.read_table(spark, f"{state}/medians", MEDIAN_SCHEMA)
+    return cleaning.project_feature_table(cleaning.impute_defaults(cleaning.impute_medians(warm, medians)))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.operators.ranking import global_row_number
 from candlewick.sources import store
 from candlewick.streaming.current import merge_into_current, read_current
 
@@ -37,10 +38,12 @@ def pending(feed: DataFrame, after: int | None) -> DataFrame:
     return feed if after is None else feed.filter(F.col("batch_id") > after)
 
 
-def last_of_group(feed: DataFrame, after: int | None, size: int) -> int | None:
-    """Last batch id of the next `size` pending batches, None when all are applied."""
-    ids = pending(feed, after).select("batch_id").distinct().orderBy("batch_id").limit(size)
-    return ids.agg(F.max("batch_id")).first()[0]
+def group_ends(feed: DataFrame, after: int | None, size: int) -> list[int]:
+    """Last batch id of each group of `size` pending batches, from one scan of the feed."""
+    ids = pending(feed, after).select("batch_id").distinct()
+    placed = global_row_number(ids, [F.col("batch_id").asc()], "place")
+    ends = placed.groupBy(F.ceil(F.col("place") / size).alias("group")).agg(F.max("batch_id").alias("last"))
+    return sorted(r["last"] for r in ends.collect())
 
 
 def apply_feed(feed: DataFrame, log_path: str, apply: Callable[[DataFrame], None],
@@ -53,7 +56,7 @@ def apply_feed(feed: DataFrame, log_path: str, apply: Callable[[DataFrame], None
     spark = feed.sparkSession
     done = committed_through(spark, log_path)
     commits = 0
-    while (last := last_of_group(feed, done, batches_per_commit)) is not None:
+    for last in group_ends(feed, done, batches_per_commit):
         apply(pending(feed, done).filter(F.col("batch_id") <= last))
         store.write_table(spark.createDataFrame([(last,)], LOG_SCHEMA).coalesce(1), log_path)
         done = last

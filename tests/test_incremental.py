@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.operators import bars as B
 from candlewick.operators import candles as C
@@ -41,3 +44,17 @@ def test_incremental_indicators_equal_full_recomputation(spark, sf001, scratch):
     got = incremental.read_indicators(spark, scratch)
     want = features.raw_indicator_table(B.daily_bars(feed))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), "incremental indicators")
+
+
+def test_feature_table_equals_a_rebuild_after_every_commit(spark, sf001, scratch):
+    # Some seven weeks of candles, with the late and corrected ones.
+    feed = tables.candles(spark, sf001).filter("timestamp_ms BETWEEN 1777000000000 AND 1781300000000").cache()
+    ids = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
+    size = -(-len(ids) // 3)
+    for commit in range(3):
+        with contextlib.suppress(ingest.Stopped):
+            incremental.incremental_features(feed, scratch, size, stop_after=1)
+        so_far = feed.filter(F.col("batch_id") <= ids[min(len(ids), (commit + 1) * size) - 1])
+        want = features.feature_table(B.daily_bars(so_far))
+        assert_same_rows(rows_of_spark(incremental.read_feature_table(spark, scratch)), rows_of_spark(want), f"commit {commit}")
+    assert incremental.incremental_features(feed, scratch, size) == 0
