@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import calibration, drift
+from candlewick.operators import calibration, drift, score_inputs
 from candlewick.operators import indicators as I
 from candlewick.operators import bars, labels
 from candlewick.operators import reports as R
@@ -43,3 +43,8 @@ def calibrated_scores(spark: SparkSession, folder: str) -> DataFrame:
     curves = calibration.calibration_curves(tables.cv_predictions(spark, folder))
     scores = _scores(spark, folder, "model_run", "probability")
     return calibration.calibrate(scores, curves).select("run_date", "coin", "model_run", "probability", "calibrated")
+
+
+def score_input_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current score, its daily bar as known when scoring ran and as known now."""
+    return score_inputs.score_input_audit(_scores(spark, folder, "bar_date", "scored_at"), tables.candles(spark, folder))

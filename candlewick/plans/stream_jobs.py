@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.session import work_path
 from candlewick.sources import tables
-from candlewick.streaming import incremental, ingest, stream
+from candlewick.streaming import incremental, ingest, snapshots, stream
 
 
 def restartable_candle_ingest(spark: SparkSession, folder: str, batches_per_commit: int = 1000) -> DataFrame:
@@ -46,3 +46,13 @@ def streaming_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "stream-bars")
     stream.daily_bars_stream(tables.candle_stream(spark, folder), f"{root}/state", f"{root}/checkpoint").awaitTermination()
     return stream.read_bars(spark, f"{root}/state")
+
+
+def streaming_snapshot_ingest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """What every snapshot file added to the candle history or changed there, the files read as a stream.
+
+    The history is kept under ``state``; a later run with the same folder reads only files that are new.
+    """
+    state = state or work_path(spark, "snapshot-ingest")
+    snapshots.ingest_stream(tables.stream_table(spark, folder, "snapshot_files"), state).awaitTermination()
+    return snapshots.file_report(spark, state)

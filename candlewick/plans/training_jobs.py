@@ -19,7 +19,7 @@ from candlewick.functions.columns import MIN_MS_TIMESTAMP, ms_to_date
 from candlewick.operators import bars as B
 from candlewick.operators import model as M
 from candlewick.operators import training as TR
-from candlewick.plans import candle_jobs, features, report_jobs, snapshot_jobs
+from candlewick.plans import candle_jobs, features, leak_free, report_jobs, snapshot_jobs
 from candlewick.plans import training as T
 from candlewick.session import work_path
 from candlewick.sources import store, tables
@@ -109,6 +109,14 @@ def cross_val_predict(spark: SparkSession, folder: str, run: T.TuningRun | None
     return T.cv_predictions_frame(run)
 
 
+def leak_free_evaluation(spark: SparkSession, folder: str, path: str | None = None, params: M.Params = M.Params()) -> DataFrame:
+    """Predictions for every fold's test rows by a model that learned nothing from its test period.
+
+    They are stored under ``path`` with the metrics of each fold.
+    """
+    return leak_free.evaluate(B.daily_bars(tables.candles(spark, folder)), path or work_path(spark, "leak-free"), params)
+
+
 def fit_final_model(spark: SparkSession, folder: str, run: T.TuningRun | None = None) -> DataFrame:
     """The bundle's scaling record; the bundle itself is saved with it."""
     run = run or trained(spark, folder)

@@ -162,13 +162,16 @@ def accepted_files(files: DataFrame, parsed: DataFrame | None = None) -> DataFra
     return parsed.filter(F.col("reason").isNull())
 
 
-def parse_candles(accepted: DataFrame) -> DataFrame:
-    """One candle row per element of each accepted body; bad values become NULL, rows stay."""
+def parse_candles(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One candle row per element of each accepted body; bad values become NULL, rows stay.
+
+    ``keep`` names columns of the file to repeat on its candles.
+    """
     rows = F.col("_rows") if "_rows" in accepted.columns else _rows(F.col("body"))
-    exploded = accepted.select("coin", "snapshot_date", F.posexplode(rows).alias("seq", "_row"))
+    exploded = accepted.select("coin", "snapshot_date", *keep, F.posexplode(rows).alias("seq", "_row"))
     r = F.col("_row")
     return exploded.select(
-        "coin", "snapshot_date", F.col("seq").cast("bigint").alias("seq"),
+        "coin", "snapshot_date", *keep, F.col("seq").cast("bigint").alias("seq"),
         to_whole_number(F.get(r, 0)).alias("timestamp_ms"),
         *[to_number(F.get(r, i + 1)).alias(p) for i, p in enumerate(PRICE_FIELDS)],
     )

@@ -23,13 +23,17 @@ def candles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "candles")
 
 
-def candle_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The candle table as a stream; without `files_per_batch`, all files present form one micro-batch."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS["candles"])
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a stream; without `files_per_batch`, all files present form one micro-batch."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, since a stream takes a plain path for a folder, and the table may be one file.
-    return reader.parquet(f"{folder.rstrip('/')}/{{candles}}.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
+
+
+def candle_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    return stream_table(spark, folder, "candles", files_per_batch)
 
 
 def assets(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from candlewick.plans import candle_jobs, report_jobs, snapshot_jobs, stream_jobs, training_jobs
+from candlewick.plans import candle_jobs, outcome_jobs, report_jobs, snapshot_jobs, stream_jobs, training_jobs
 from candlewick.plans.expected_sql import EXPECTED_SQL
 from tests.compare import assert_same_rows, norm, rows_of_spark
 
-JOB_MODULES = [candle_jobs, report_jobs, snapshot_jobs, stream_jobs, training_jobs]
+JOB_MODULES = [candle_jobs, outcome_jobs, report_jobs, snapshot_jobs, stream_jobs, training_jobs]
 TABLES = ["candles", "assets", "snapshot_files", "cv_predictions", "fold_importances", "score_log"]
 
 
