@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from candlewick.operators import bars as B
+from candlewick.operators import candles as C
 from candlewick.plans import features
 from candlewick.sources import tables
 
@@ -29,3 +30,7 @@ def test_scan_prunes_columns_and_pushes_the_time_filter(spark, sf001):
     scan = [ln for ln in plan.splitlines() if "FileScan parquet" in ln][0]
     assert "GreaterThanOrEqual(timestamp_ms,1000000000000)" in scan
     assert "high" not in scan.split("ReadSchema:")[1]
+
+
+def test_current_versions_are_picked_without_hash_tables(spark, sf001):
+    assert "HashAggregate" not in physical(C.current_candles(tables.candles(spark, sf001)))
