@@ -34,3 +34,10 @@ def test_scan_prunes_columns_and_pushes_the_time_filter(spark, sf001):
 
 def test_current_versions_are_picked_without_hash_tables(spark, sf001):
     assert "HashAggregate" not in physical(C.current_candles(tables.candles(spark, sf001)))
+
+
+def test_revisions_drop_candles_delivered_once_before_aggregating(spark, sf001):
+    plan = physical(C.candle_revisions(tables.candles(spark, sf001)))
+    below = plan[plan.rindex("HashAggregate"):]
+    assert "_cw_rows" in below and "Window" in below
+    assert plan.count("Exchange hashpartitioning") == 1
