@@ -8,7 +8,6 @@ days as a new version; the rest of the table is not rewritten.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +23,9 @@ TABLE_SCHEMA = T.StructType(CANDLE_SCHEMA.fields + [T.StructField(DAY, T.DateTyp
 
 def read_current(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
     """Current candles with their day; ``days`` limits the days read."""
-    df = store.read_partitions(spark, path, TABLE_SCHEMA, [DAY])
-    if days is not None:
-        df = df.filter(F.col(DAY).isin(days)) if days else df.limit(0)
-    return df
+    # A candle without a time has no day; Spark names that partition itself.
+    only = None if days is None else {f"{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}" for day in days}
+    return store.read_partitions(spark, path, TABLE_SCHEMA, [DAY], only=only)
 
 
 def merge_into_current(batch: DataFrame, path: str) -> list:
@@ -37,12 +35,12 @@ def merge_into_current(batch: DataFrame, path: str) -> list:
     an older late delivery never overwrites a newer one, and repeats collapse.
     """
     spark = batch.sparkSession
-    rows = batch.select(*CANDLE_COLUMNS).withColumn(DAY, ms_to_date("timestamp_ms")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = batch.select(*CANDLE_COLUMNS).withColumn(DAY, ms_to_date("timestamp_ms"))
+    # This reads one column of the batch, which costs less than keeping all of it.
     days = [r[0] for r in rows.select(DAY).distinct().collect()]
     if days:
         old = read_current(spark, path, days)
         merged = latest_delivery(old.unionByName(rows), ["coin", "timestamp_ms"]).select(*CANDLE_COLUMNS, DAY)
         # Rebalancing keeps a day's rows together but splits a day that is too large for one task.
         store.write_partitions(merged.hint("rebalance", DAY), path, [DAY])
-    rows.unpersist()
     return days

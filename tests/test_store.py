@@ -31,3 +31,12 @@ def test_partition_rewrite_replaces_only_its_partitions(spark, scratch):
     store.write_partitions(spark.createDataFrame([(3, "b")], SCHEMA), path, ["day"])
     again = sorted((r.day, r.v) for r in store.read_partitions(spark, path, SCHEMA, ["day"]).collect())
     assert again == got
+
+
+def test_named_partitions_are_read_without_opening_others(spark, scratch):
+    path = f"{scratch}/p"
+    store.write_partitions(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], SCHEMA), path, ["day"])
+    got = store.read_partitions(spark, path, SCHEMA, ["day"], only={"day=a", "day=c"})
+    assert [(r.day, r.v) for r in got.collect()] == [("a", 1)]
+    assert all("day=a" in file for file in got.inputFiles())
+    assert store.read_partitions(spark, path, SCHEMA, ["day"], only=set()).count() == 0
