@@ -1,7 +1,10 @@
 """Restartable batch-by-batch ingest of the candle feed.
 
 Delivery batches are applied in ascending ``batch_id`` order.  Consecutive
-batches are grouped into commits; after a commit's data is written, its last
+batches are grouped into commits.  A commit may touch the whole state, however
+few batches it holds, so on a long backlog each takes at least as many batches
+as went before it: their number grows with the logarithm of the backlog, and all
+together cost a few rebuilds.  After a commit's data is written, its last
 batch id replaces the one row of the commit log.  On restart the job resumes
 after that batch.  A stop between the data write and the log write
 makes the restart apply those batches again, which changes nothing because
@@ -39,16 +42,23 @@ def pending(feed: DataFrame, after: int | None) -> DataFrame:
 
 
 def group_ends(feed: DataFrame, after: int | None, size: int) -> list[int]:
-    """Last batch id of each group of `size` pending batches, from one scan of the feed."""
-    ids = pending(feed, after).select("batch_id").distinct()
-    placed = global_row_number(ids, [F.col("batch_id").asc()], "place")
-    ends = placed.groupBy(F.ceil(F.col("place") / size).alias("group")).agg(F.max("batch_id").alias("last"))
-    return sorted(r["last"] for r in ends.collect())
+    """Last batch id of each group of pending batches, from one scan of the feed.
+
+    A group holds ``size`` batches, or as many as lie before it if these are more.
+    """
+    placed = global_row_number(feed.select("batch_id").filter("batch_id IS NOT NULL").distinct(), [F.col("batch_id").asc()], "place")
+    total = placed.count()
+    place = 0 if after is None else placed.filter(F.col("batch_id") <= after).count()
+    places = []
+    while place < total:
+        place = min(total, place + max(size, place))
+        places.append(place)
+    return sorted(r["batch_id"] for r in placed.filter(F.col("place").isin(places)).collect()) if places else []
 
 
 def apply_feed(feed: DataFrame, log_path: str, apply: Callable[[DataFrame], None],
                batches_per_commit: int = 1000, stop_after: int | None = None) -> int:
-    """Apply pending batches in order through ``apply``, committing them in groups.
+    """Apply pending batches in order through ``apply``, committing them in groups of ``batches_per_commit`` or more.
 
     ``stop_after`` stops after that many commits (None: run to the end).
     Returns the number of commits made.

@@ -58,3 +58,12 @@ def test_feature_table_equals_a_rebuild_after_every_commit(spark, sf001, scratch
         want = features.feature_table(B.daily_bars(so_far))
         assert_same_rows(rows_of_spark(incremental.read_feature_table(spark, scratch)), rows_of_spark(want), f"commit {commit}")
     assert incremental.incremental_features(feed, scratch, size) == 0
+
+
+def test_a_long_backlog_takes_few_commits(spark):
+    # Made-up batch ids.
+    feed = spark.range(10_000).withColumnRenamed("id", "batch_id")
+    ends = ingest.group_ends(feed, None, 100)
+    assert ends == [99, 199, 399, 799, 1599, 3199, 6399, 9999]
+    assert ingest.group_ends(feed, 399, 100) == ends[3:]
+    assert ingest.group_ends(feed, 9999, 100) == []
