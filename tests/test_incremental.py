@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import bars as B
 from candlewick.operators import candles as C
 from candlewick.plans import features
+from candlewick.schema import CANDLE_SCHEMA
 from candlewick.sources import tables
 from candlewick.streaming import incremental, ingest
 from tests.compare import assert_same_rows, rows_of_spark
@@ -67,3 +69,11 @@ def test_a_long_backlog_takes_few_commits(spark):
     assert ends == [99, 199, 399, 799, 1599, 3199, 6399, 9999]
     assert ingest.group_ends(feed, 399, 100) == ends[3:]
     assert ingest.group_ends(feed, 9999, 100) == []
+
+
+def test_indicator_state_holds_no_labels(spark, scratch):
+    # Made-up candles of two days.
+    rows = [("coin", 1_777_000_000_000 + d * 86_400_000, 1.0, 2.0, 0.5, 1.5, d, d, dt.datetime(2026, 5, 1 + d)) for d in range(2)]
+    incremental.incremental_indicators(spark.createDataFrame(rows, CANDLE_SCHEMA), scratch)
+    assert "target" not in spark.read.parquet(f"{scratch}/indicators/commit=0").columns
+    assert incremental.read_indicators(spark, scratch).count() == 2
