@@ -118,3 +118,23 @@ def test_retraining_uses_the_stored_setting(spark, sf001, scratch):
     assert bundle.params == setting
     assert set(bundle.selected) == {r.feature for r in rows if r.selected}
     assert training_jobs.score_latest(spark, sf001, f"{scratch}/model").count() > 0
+
+
+def test_folds_are_ranges_of_positions(spark):
+    # Made-up rows: two coins on each of 40 days.
+    rows = spark.sql("SELECT concat('c', k) AS coin, date_add(DATE'2026-01-01', CAST(id AS INT)) AS date FROM range(40), (SELECT explode(array(1, 2)) AS k)")
+    positioned, n = TR.unit_positions(rows)
+    folds = TR.assign_folds(positioned, n)
+    for j, sides in enumerate(TR.fold_rows(positioned, n)):
+        for role, got in zip(("train", "test"), sides):
+            want = folds.filter((folds.fold == j) & (folds.role == role)).select("coin", "date")
+            assert sorted(map(tuple, got.select("coin", "date").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_few_rows_are_fitted_in_few_tasks(spark, monkeypatch):
+    # Made-up rows in far more partitions than they need.
+    rows = spark.range(0, 1000, 1, 40).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(id % 2 AS INT) AS target")
+    parts, design = [], M.design
+    monkeypatch.setattr(M, "design", lambda df, *rest: parts.append(df.rdd.getNumPartitions()) or design(df, *rest))
+    M.fit(rows, ["x"], M.Params(n_estimators=1, max_depth=1))
+    assert parts == [1]
