@@ -79,11 +79,11 @@ def fit_fold(learned: DataFrame, params: M.Params) -> FoldFit:
         scaled.unpersist()
 
 
-def evaluate(bars: DataFrame, path: str, params: M.Params, parallel: int = 4) -> DataFrame:
+def evaluate(bars: DataFrame, path: str, params: M.Params, parallel: int | None = None) -> DataFrame:
     """Predictions for every fold's test rows; they and each fold's metrics are stored under ``path``.
 
     A fold in which no coin has two edges yet yields no rows.  Folds are fitted
-    ``parallel`` at a time.
+    ``parallel`` at a time: by default all together, or one by one when each fills the cluster.
     """
     spark = bars.sparkSession
     unfilled = unfilled_rows(bars)
@@ -102,7 +102,8 @@ def evaluate(bars: DataFrame, path: str, params: M.Params, parallel: int = 4) ->
             return None
         return fit_fold(rows.filter("learned"), params).predict(tested).withColumn("fold", F.lit(fold)).select(*OUTPUT)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+    parallel = parallel or M.fits_at_once(positioned.count(), len(bounds))
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
         found = [p for p in pool.map(predictions, bounds) if p is not None]
     scored = reduce(DataFrame.unionByName, found, spark.createDataFrame([], OUTPUT_SCHEMA))
     store.write_table(scored, f"{path}/predictions")
