@@ -109,3 +109,11 @@ def test_classifier_ranks_better_than_chance_in_sample(spark, sf001):
     neg = [r.probability for r in rows if r.target == 0]
     wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
     assert wins / (len(pos) * len(neg)) >= 0.6
+
+
+def test_saving_a_model_builds_the_feature_table_once(spark, sf001, monkeypatch):
+    table, built = candle_jobs.candle_feature_table(spark, sf001), []
+    monkeypatch.setattr(training_jobs, "feature_table", lambda *_: built.append(1) or table)
+    monkeypatch.setattr(training_jobs, "STATED", TuningConfig(settings=(M.Params(n_estimators=1, max_depth=1),)))
+    assert training_jobs.save_and_load_model(spark, sf001).count() > 0
+    assert len(built) == 1
