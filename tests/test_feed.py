@@ -136,3 +136,15 @@ def test_distributed_medians_equal_single_task_medians(spark):
     small = {r.feature: (r.median, r.filled_rows) for r in exact_medians(df, ["a", "b"], slice_rows=50).collect()}
     want = {r.feature: (r.median, r.filled_rows) for r in cleaning.single_task_medians(df, ["a", "b"]).collect()}
     assert small == want
+
+
+def test_medians_of_a_kept_table_keep_no_second_copy(spark, monkeypatch):
+    # Made-up values, many enough to need rounds of counting.
+    df = spark.range(5000).selectExpr("CASE WHEN id % 7 > 0 THEN sqrt(id) END AS a", "CAST(id % 3 AS DOUBLE) AS b").persist()
+    want = {r.feature: (r.median, r.filled_rows) for r in cleaning.single_task_medians(df, ["a", "b"]).collect()}
+    kept = []
+    monkeypatch.setattr(type(df), "persist", lambda self, *_: kept.append(self) or self)
+    from candlewick.operators.selection import exact_medians
+    got = {r.feature: (r.median, r.filled_rows) for r in exact_medians(df, ["a", "b"], slice_rows=100).collect()}
+    df.unpersist()
+    assert got == want and not kept
