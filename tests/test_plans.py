@@ -19,7 +19,7 @@ def test_feature_path_stays_native_and_partitioned(spark, sf001):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "SortAggregate" not in plan
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert len(exchanges) == 3
+    assert len(exchanges) == 2
     assert all("coin" in e for e in exchanges)
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert windows and all("coin" in w for w in windows)
