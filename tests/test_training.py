@@ -138,3 +138,17 @@ def test_few_rows_are_fitted_in_few_tasks(spark, monkeypatch):
     monkeypatch.setattr(M, "design", lambda df, *rest: parts.append(df.rdd.getNumPartitions()) or design(df, *rest))
     M.fit(rows, ["x"], M.Params(n_estimators=1, max_depth=1))
     assert parts == [1]
+
+
+def test_many_rows_take_no_more_tasks_than_run_at_once(spark, monkeypatch):
+    # Made-up rows that would fill 40 tasks.
+    rows = spark.range(0, 1000, 1, 40).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(id % 2 AS INT) AS target")
+    parts, design = [], M.design
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 25)
+    monkeypatch.setattr(M, "design", lambda df, *rest: parts.append(df.rdd.getNumPartitions()) or design(df, *rest))
+    M.fit(rows, ["x"], M.Params(n_estimators=1, max_depth=1))
+    assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_large_fits_share_the_cluster():
+    assert M.fits_at_once(1_000, 5) == 5 and M.fits_at_once(10_000_000, 5) == 3 and M.fits_at_once(10_000_000, 2) == 2
