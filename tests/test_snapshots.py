@@ -100,3 +100,13 @@ def test_archive_keeps_the_rejects_of_every_date(spark, scratch):
     found = {(r["file_name"], r["reason"]) for r in snapshot_jobs.rejected_files(spark, scratch).collect()}
     assert found == {("a_2024-01-01.json", "not_json"), ("a_2024-01-02.json", "zero_bytes")}
     assert [r["timestamp_ms"] for r in snapshot_jobs.read_archive(spark, scratch).collect()] == [1]
+
+
+def test_landed_files_of_one_date_are_read_without_opening_others(spark, scratch):
+    # Made-up downloads of two dates.
+    files = spark.createDataFrame([(f"{c}_2026-01-0{d}.json", "[]", 2, None) for c in "ab" for d in (1, 2)],
+                                  "file_name string, body string, size_bytes bigint, landed_at timestamp")
+    snapshot_jobs.S.land_snapshots(files, scratch)
+    got = snapshot_jobs.read_landed(spark, scratch, dt.date(2026, 1, 2))
+    assert sorted(r.file_name for r in got.collect()) == ["a_2026-01-02.json", "b_2026-01-02.json"]
+    assert all("snapshot_date=2026-01-02" in path for path in got.inputFiles())
