@@ -6,7 +6,7 @@ import re
 
 from candlewick.operators import bars as B
 from candlewick.operators import candles as C
-from candlewick.plans import features
+from candlewick.plans import candle_jobs, features
 from candlewick.sources import tables
 
 
@@ -41,3 +41,10 @@ def test_revisions_drop_candles_delivered_once_before_aggregating(spark, sf001):
     below = plan[plan.rindex("HashAggregate"):]
     assert "_cw_rows" in below and "Window" in below
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_round_trip_writes_the_rows_once(spark, sf001, monkeypatch):
+    written, write = [], candle_jobs.write_features
+    monkeypatch.setattr(candle_jobs, "write_features", lambda table, path: written.append(write(table, path)))
+    rows = candle_jobs.feature_table_roundtrip(spark, sf001).count()
+    assert rows > 0 and [spark.read.parquet(folder).count() for folder in written] == [0, rows]
