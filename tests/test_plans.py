@@ -48,3 +48,9 @@ def test_round_trip_writes_the_rows_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(candle_jobs, "write_features", lambda table, path: written.append(write(table, path)))
     rows = candle_jobs.feature_table_roundtrip(spark, sf001).count()
     assert rows > 0 and [spark.read.parquet(folder).count() for folder in written] == [0, rows]
+
+
+def test_stored_feature_table_leaves_no_cached_rows(spark, sf001):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert candle_jobs.candle_feature_table(spark, sf001).count() > 0
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
